@@ -25,10 +25,12 @@ from sparecast.operators import scoring as sc
 from sparecast.operators import series as se
 from sparecast.plans import backtest as bt
 from sparecast.plans import leaderboard as lb
+from sparecast.sources import export, ingest, jdbc
 from sparecast.sources import tables as tb
 
 STANDARD_CONFIG = 1
 SCRIPT_CONFIG = 2
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
 class Tables:
@@ -387,3 +389,47 @@ def approx_daily_quantiles(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     cfg = t.config()
     return approx.daily_quantiles(_history(t, cfg), cfg.date_min, cfg.date_end)
+
+
+# --- sources and sinks -------------------------------------------------------------------------
+
+
+def dense_series_export(spark: SparkSession, base: str) -> DataFrame:
+    """Write the cohort's gap-free history as ';'-separated CSV and read it back."""
+    t = Tables(spark, base)
+    cfg = t.config()
+    history = _history(t, cfg)
+    target = f"{work_dir(spark, 'dense_series_export')}/series_csv"
+    export.export_series(se.fill_daily_gaps(history, cfg.date_min, cfg.date_end), target, mode="overwrite")
+    return export.read_series_csv(spark, target)
+
+
+def ledger_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Load the ledger source into a checked, typed table and return the written table."""
+    source = ingest.read_source(spark, tb.table_path(base, "movements"))
+    return ingest.ingest_ledger(source, f"{work_dir(spark, 'ledger_ingest')}/movements", mode="overwrite")
+
+
+def stored_forecast_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Load the stored forecasts into a checked, typed table and return the written table."""
+    source = ingest.read_source(spark, tb.table_path(base, "stored_forecasts"))
+    return ingest.ingest_stored_forecasts(
+        source, f"{work_dir(spark, 'stored_forecast_ingest')}/stored_forecasts", mode="overwrite"
+    )
+
+
+def jdbc_ledger_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Write the ledger to a database table over JDBC and read it back in parallel slices.
+
+    The database is an embedded in-memory Derby instance private to this
+    Spark process, which is enough for a local run; on a cluster pass the
+    URL of a shared database to :mod:`sparecast.sources.jdbc` instead.
+    """
+    ledger = Tables(spark, base).ledger
+    url = f"jdbc:derby:memory:sparecast_{uuid.uuid4().hex};create=true"
+    jdbc.write_jdbc(ledger, url, "MOVEMENTS", properties={"driver": DERBY_DRIVER})
+    lo, hi = jdbc.slice_bounds(ledger, "process_date")
+    return jdbc.read_jdbc_sliced(
+        spark, url, "MOVEMENTS", "process_date", lo, hi, 8,
+        schema=tb.LEDGER_SCHEMA, properties={"driver": DERBY_DRIVER},
+    )
