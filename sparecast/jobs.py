@@ -20,6 +20,7 @@ from sparecast.operators import approx
 from sparecast.operators import cohort as co
 from sparecast.operators import forecast as fc
 from sparecast.operators import horizons as hz
+from sparecast.operators import learned
 from sparecast.operators import quality as qa
 from sparecast.operators import scoring as sc
 from sparecast.operators import series as se
@@ -433,3 +434,9 @@ def jdbc_ledger_roundtrip(spark: SparkSession, base: str) -> DataFrame:
         spark, url, "MOVEMENTS", "process_date", lo, hi, 8,
         schema=tb.LEDGER_SCHEMA, properties={"driver": DERBY_DRIVER},
     )
+
+
+def learned_global_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """One model trained across all parts on past origins, forecasting after the cutoff."""
+    t = Tables(spark, base)
+    return learned.learned_global_forecast(t.ledger, t.config().date_end)

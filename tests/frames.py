@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("movements", "stored_forecasts", "submissions", "backtest_configs")
+TABLES = ("movements", "stored_forecasts", "submissions", "backtest_configs", "lineitem", "part")
 
 
 def duck(base: str, sql: str) -> pd.DataFrame:
