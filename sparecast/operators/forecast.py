@@ -69,16 +69,6 @@ def random_forecast(
 # --- per-part Python models --------------------------------------------------
 
 
-def _dense_series(pdf: pd.DataFrame, date_min: dt.date | None, date_end: dt.date | None) -> pd.Series:
-    pdf = pdf.sort_values("process_date")
-    index = pd.DatetimeIndex(pd.to_datetime(pdf["process_date"]))
-    series = pd.Series(pdf["consumption"].to_numpy(dtype=float), index=index)
-    if date_min is not None and date_end is not None:
-        full = pd.date_range(pd.Timestamp(date_min), pd.Timestamp(date_end), freq="D")
-        return series.reindex(full, fill_value=0.0)
-    return series.asfreq("D", fill_value=0.0)
-
-
 def forecast_per_part(
     daily: DataFrame,
     model: Model,
@@ -92,12 +82,28 @@ def forecast_per_part(
     ``daily`` may be sparse: within each part's group the series is padded
     with zeros to a gap-free daily index (over ``[date_min, date_end]`` when
     given).  A model answer that is not exactly ``steps`` values fails the job
-    and names the part; it is never padded or cut.
+    and names the part; it is never padded or cut.  The model is shipped to
+    the workers with the task, so it must be picklable and may use only
+    modules the workers can import (numpy and pandas always are).
     """
 
+    # Everything the task needs is defined here, so the function is shipped
+    # to the Python workers by value and they never import this package.
+    full_range = (
+        pd.date_range(pd.Timestamp(date_min), pd.Timestamp(date_end), freq="D")
+        if date_min is not None and date_end is not None
+        else None
+    )
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         part = pdf["part_id"].iloc[0]
-        series = _dense_series(pdf, date_min, date_end).rename(part)
+        pdf = pdf.sort_values("process_date")
+        series = pd.Series(
+            pdf["consumption"].to_numpy(dtype=float),
+            index=pd.DatetimeIndex(pd.to_datetime(pdf["process_date"])),
+            name=part,
+        )
+        series = series.reindex(full_range, fill_value=0.0) if full_range is not None else series.asfreq("D", fill_value=0.0)
         values = np.asarray(model(series, steps), dtype=float).ravel()
         if values.shape[0] != steps:
             raise ValueError(

@@ -216,9 +216,13 @@ COMPARE_FORECASTS_SQL = f"WITH {BACKTEST_STEPS} SELECT * FROM compared"
 
 
 def r2_select(rows: str, model: str, y: str, f: str) -> str:
-    """R² per horizon and the mean, from a relation with ``{y}_h`` and ``{f}_h`` columns."""
+    """R² per horizon and the mean, from a relation with ``{y}_h`` and ``{f}_h`` columns.
+
+    A NULL actual or forecast raises, as the jobs do.
+    """
     def one(h: int) -> str:
-        return f"""CASE WHEN count(*) < 2 THEN NULL
+        return f"""CASE WHEN bool_or({y}_{h}d IS NULL OR {f}_{h}d IS NULL) THEN error('cannot score: a scored value is null')
+                  WHEN count(*) < 2 THEN NULL
                   WHEN min({y}_{h}d) = max({y}_{h}d) THEN CASE WHEN sum(({y}_{h}d - {f}_{h}d) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
                   ELSE 1 - sum(({y}_{h}d - {f}_{h}d) ^ 2) / sum(({y}_{h}d - m_{h}) ^ 2) END"""
 
