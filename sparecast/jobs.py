@@ -108,28 +108,30 @@ def daily_history(spark: SparkSession, base: str) -> DataFrame:
     """Daily consumption of the cohort over the history window."""
     t = Tables(spark, base)
     cfg = t.config()
-    return se.daily_history(t.ledger, _cohort(t, cfg), cfg.date_min, cfg.date_end)
+    return se.daily_history(t.ledger, _cohort(t, cfg), cfg.date_min, cfg.date_end, parts_bounded=co.cohort_is_bounded(cfg))
 
 
 def daily_holdout(spark: SparkSession, base: str) -> DataFrame:
     """Daily consumption of the cohort over the holdout days after the cutoff."""
     t = Tables(spark, base)
     cfg = t.config()
-    return se.daily_holdout(t.ledger, _cohort(t, cfg), cfg.date_end, cfg.date_pred)
+    return se.daily_holdout(t.ledger, _cohort(t, cfg), cfg.date_end, cfg.date_pred, parts_bounded=co.cohort_is_bounded(cfg))
 
 
 def as_of_history(spark: SparkSession, base: str) -> DataFrame:
     """History as it was booked by the end of the cutoff day (no late lines)."""
     t = Tables(spark, base)
     cfg = t.config()
-    return se.daily_history(t.ledger, _cohort(t, cfg), cfg.date_min, cfg.date_end, as_of=cfg.date_end)
+    return se.daily_history(
+        t.ledger, _cohort(t, cfg), cfg.date_min, cfg.date_end, as_of=cfg.date_end, parts_bounded=co.cohort_is_bounded(cfg)
+    )
 
 
 def fill_daily_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Gap-free history of every cohort part with history rows."""
     t = Tables(spark, base)
     cfg = t.config()
-    history = se.daily_history(t.ledger, _cohort(t, cfg), cfg.date_min, cfg.date_end)
+    history = se.daily_history(t.ledger, _cohort(t, cfg), cfg.date_min, cfg.date_end, parts_bounded=co.cohort_is_bounded(cfg))
     return se.fill_daily_gaps(history, cfg.date_min, cfg.date_end)
 
 
@@ -138,7 +140,7 @@ def fill_gaps_for_cohort(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     cfg = t.config()
     cohort = _cohort(t, cfg)
-    history = se.daily_history(t.ledger, cohort, cfg.date_min, cfg.date_end)
+    history = se.daily_history(t.ledger, cohort, cfg.date_min, cfg.date_end, parts_bounded=co.cohort_is_bounded(cfg))
     return se.fill_daily_gaps(history, cfg.date_min, cfg.date_end, parts=cohort)
 
 
@@ -149,7 +151,7 @@ def horizon_actuals(spark: SparkSession, base: str) -> DataFrame:
     """Actual 30/60/90-day consumption of cohort parts that moved in the holdout."""
     t = Tables(spark, base)
     cfg = t.config()
-    holdout = se.daily_holdout(t.ledger, _cohort(t, cfg), cfg.date_end, cfg.date_pred)
+    holdout = se.daily_holdout(t.ledger, _cohort(t, cfg), cfg.date_end, cfg.date_pred, parts_bounded=co.cohort_is_bounded(cfg))
     return hz.horizon_actuals(holdout, cfg.date_end, cfg.horizons)
 
 
@@ -158,7 +160,7 @@ def horizon_actuals_with_zeros(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     cfg = t.config()
     cohort = _cohort(t, cfg)
-    holdout = se.daily_holdout(t.ledger, cohort, cfg.date_end, cfg.date_pred)
+    holdout = se.daily_holdout(t.ledger, cohort, cfg.date_end, cfg.date_pred, parts_bounded=co.cohort_is_bounded(cfg))
     return hz.horizon_actuals(holdout, cfg.date_end, cfg.horizons, parts=cohort)
 
 
@@ -178,7 +180,7 @@ def latest_baseline_forecasts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _history(t: Tables, cfg: BacktestConfig) -> DataFrame:
-    return se.daily_history(t.ledger, _cohort(t, cfg), cfg.date_min, cfg.date_end)
+    return se.daily_history(t.ledger, _cohort(t, cfg), cfg.date_min, cfg.date_end, parts_bounded=co.cohort_is_bounded(cfg))
 
 
 def random_forecast(spark: SparkSession, base: str) -> DataFrame:

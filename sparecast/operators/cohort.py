@@ -85,6 +85,11 @@ def select_parts(
     )
 
 
+def cohort_is_bounded(cfg: BacktestConfig) -> bool:
+    """True when the config's cohort has a cap small enough to broadcast."""
+    return cfg.num_records is not None and cfg.num_records <= BROADCAST_COHORT_LIMIT
+
+
 def select_parts_for(ledger: DataFrame, cfg: BacktestConfig) -> DataFrame:
     return select_parts(
         ledger,

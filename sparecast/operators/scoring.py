@@ -99,6 +99,11 @@ def r2_by_model(rows: DataFrame, horizons: Sequence[int] = HORIZONS, *, nulls: s
     return scored.withColumn("r2", mean)
 
 
+def model_names(spark, names: Sequence[str]) -> DataFrame:
+    """A one-column frame of model names, built in the JVM."""
+    return spark.range(1).select(F.explode(F.array(*[F.lit(n) for n in names])).alias("model"))
+
+
 def score_models(
     rows: DataFrame,
     models: Sequence[str] | DataFrame,
@@ -114,8 +119,8 @@ def score_models(
     if isinstance(models, DataFrame):
         names = models.select("model").distinct()
     else:
-        names = rows.sparkSession.createDataFrame([(m,) for m in models], "model string")
-    return names.join(scores, "model", "left").select(
+        names = model_names(rows.sparkSession, models)
+    return F.broadcast(names).join(scores, "model", "left").select(
         "model",
         F.coalesce(F.col("n_parts"), F.lit(0).cast("long")).alias("n_parts"),
         *[f"r2_{h}d" for h in horizons],

@@ -43,6 +43,24 @@ def known_by(ledger: DataFrame, day: dt.date | None) -> DataFrame:
     return ledger.where(F.col("posted_at") < utc_midnight(day + dt.timedelta(days=1)))
 
 
+def rolled_up_for(rows: DataFrame, parts: DataFrame | None, *, parts_bounded: bool = True) -> DataFrame:
+    """Daily roll-up of ``rows`` restricted to ``parts``.
+
+    A bounded (capped, broadcast) part list filters the ledger rows before
+    the roll-up, inside the scan's stage.  An unbounded one would need a
+    shuffle join of raw ledger rows on ``part_id``, which puts a hot part's
+    rows into one task; instead the roll-up runs first and the much smaller
+    daily table, at most one row per part and day, is restricted.  Both give
+    the same rows, since part_id is a grouping key of the roll-up.
+    """
+    rows = rows.select("part_id", "process_date", "movement_id", "usage")
+    if parts is None:
+        return daily_consumption(rows)
+    if parts_bounded:
+        return daily_consumption(restrict_to_parts(rows, parts))
+    return restrict_to_parts(daily_consumption(rows), parts)
+
+
 def daily_history(
     ledger: DataFrame,
     parts: DataFrame | None,
@@ -50,6 +68,7 @@ def daily_history(
     date_end: dt.date,
     *,
     as_of: dt.date | None = None,
+    parts_bounded: bool = True,
 ) -> DataFrame:
     """Daily consumption in ``[date_min, date_end]`` for the given parts.
 
@@ -57,19 +76,22 @@ def daily_history(
     ``as_of``, only lines booked by the end of that day are used.
     """
     rows = ledger.where(F.col("process_date").between(date_lit(date_min), date_lit(date_end)))
-    rows = known_by(restrict_to_parts(rows, parts), as_of)
-    return daily_consumption(rows.select("part_id", "process_date", "movement_id", "usage"))
+    return rolled_up_for(known_by(rows, as_of), parts, parts_bounded=parts_bounded)
 
 
 def daily_holdout(
-    ledger: DataFrame, parts: DataFrame | None, date_end: dt.date, date_pred: dt.date
+    ledger: DataFrame,
+    parts: DataFrame | None,
+    date_end: dt.date,
+    date_pred: dt.date,
+    *,
+    parts_bounded: bool = True,
 ) -> DataFrame:
     """Daily consumption in ``(date_end, date_pred]``; the cutoff day is history."""
     rows = ledger.where(
         (F.col("process_date") > date_lit(date_end)) & (F.col("process_date") <= date_lit(date_pred))
     )
-    rows = restrict_to_parts(rows, parts)
-    return daily_consumption(rows.select("part_id", "process_date", "movement_id", "usage"))
+    return rolled_up_for(rows, parts, parts_bounded=parts_bounded)
 
 
 def calendar_grid(parts: DataFrame, date_min: dt.date, date_end: dt.date) -> DataFrame:

@@ -1,9 +1,10 @@
 """End-to-end backtests built from the operators.
 
 A backtest is one lazy plan: cohort, daily series, candidate forecast,
-actuals, stored baseline, comparison, scores and verdict.  History and
-holdout are rolled up in one pass over ``[date_min, date_pred]`` and split by
-date afterwards, so the ledger is scanned and shuffled once per backtest.
+actuals, stored baseline, comparison, scores and verdict.  The history and
+the holdout scans each read only their own date range (the bounds reach the
+Parquet reader), and the cohort's count aggregation is computed once and
+reused by every branch that needs it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from sparecast.config import FORECAST_STEPS, HORIZONS, BacktestConfig
 from sparecast.functions.expressions import date_lit, round_half_even
 from sparecast.operators import forecast as fc
-from sparecast.operators.cohort import select_parts_for
+from sparecast.operators.cohort import cohort_is_bounded, select_parts_for
 from sparecast.operators.horizons import array_horizon_totals, horizon_actuals, step_horizon_totals
 from sparecast.operators.scoring import (
     compare_forecasts,
@@ -28,7 +29,7 @@ from sparecast.operators.scoring import (
     scored_rows,
     with_winner,
 )
-from sparecast.operators.series import daily_consumption, restrict_to_parts
+from sparecast.operators.series import daily_history, daily_holdout, restrict_to_parts
 
 
 def baseline_forecasts(stored: DataFrame, parts: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
@@ -75,12 +76,9 @@ def run_backtest(
     """
     cfg.validate()
     cohort = select_parts_for(ledger, cfg)
-    rows = ledger.where(F.col("process_date").between(date_lit(cfg.date_min), date_lit(cfg.date_pred)))
-    rolled = daily_consumption(
-        restrict_to_parts(rows, cohort).select("part_id", "process_date", "movement_id", "usage")
-    )
-    history = rolled.where(F.col("process_date") <= date_lit(cfg.date_end))
-    holdout = rolled.where(F.col("process_date") > date_lit(cfg.date_end))
+    bounded = cohort_is_bounded(cfg)
+    history = daily_history(ledger, cohort, cfg.date_min, cfg.date_end, parts_bounded=bounded)
+    holdout = daily_holdout(ledger, cohort, cfg.date_end, cfg.date_pred, parts_bounded=bounded)
     with_history = history.select("part_id").distinct()
     if model is None:
         candidate = candidate_horizons(with_history, cfg.seed, cfg.horizons)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sparecast.config import HORIZONS
 from sparecast.operators.horizons import horizon_actuals, horizon_forecasts
 from sparecast.operators.quality import latest_per_key, latest_stored_forecasts
+from sparecast.operators.scoring import model_names as sc_model_names
 from sparecast.operators.scoring import rank_models, score_models, scored_rows
 from sparecast.operators.series import daily_holdout
 
@@ -59,9 +60,7 @@ def leaderboard_from_totals(
     rows = scored_rows(actuals, model_totals, F.col("model"), "forecast", horizons).unionByName(
         scored_rows(actuals, baseline, "baseline", "forecast", horizons)
     )
-    names = model_names.select("model").unionByName(
-        model_names.sparkSession.createDataFrame([("baseline",)], "model string")
-    )
+    names = model_names.select("model").unionByName(sc_model_names(model_names.sparkSession, ["baseline"]))
     return rank_models(score_models(rows, names, horizons, nulls="drop")).select(*LEADERBOARD_COLUMNS)
 
 
