@@ -324,7 +324,9 @@ def backtest(spark: SparkSession, base: str) -> DataFrame:
 def rolling_origin_backtest(spark: SparkSession, base: str) -> DataFrame:
     """Backtest of every valid config; invalid configs are skipped."""
     t = Tables(spark, base)
-    return bt.rolling_origin_backtest(t.ledger, t.stored, load_all_configs(t.configs))
+    return bt.rolling_origin_backtest(
+        t.ledger, t.stored, load_all_configs(t.configs), work_dir(spark, "rolling_origin_backtest")
+    )
 
 
 def model_tournament(spark: SparkSession, base: str) -> DataFrame:

@@ -63,26 +63,30 @@ def r2_by_model(rows: DataFrame, horizons: Sequence[int] = HORIZONS, *, nulls: s
     ``nulls="fail"`` stops the job when a scored value is null;
     ``nulls="drop"`` leaves such rows out (and out of ``n_parts``).
     """
+    if nulls not in ("fail", "drop"):
+        raise ValueError(f"nulls must be 'fail' or 'drop', not {nulls!r}")
+    # Rows are left out with conditional aggregates rather than a filter: a
+    # filter on forecast columns would be pushed below the joins and
+    # re-evaluate the forecast expressions on every input row.
+    keep = F.lit(True)
     if nulls == "drop":
-        keep = None
         for h in horizons:
-            ok = F.col(f"y_{h}").isNotNull() & F.col(f"f_{h}").isNotNull()
-            keep = ok if keep is None else keep & ok
-        rows = rows.where(keep)
-    elif nulls != "fail":
-        raise ValueError(f"nulls must be 'fail' or 'drop', not {nulls!r}")
+            keep = keep & F.col(f"y_{h}").isNotNull() & F.col(f"f_{h}").isNotNull()
 
     def value(name: str) -> Column:
         return F.col(name) if nulls == "drop" else _required(F.col(name), name)
 
-    aggs = [F.count(F.lit(1)).alias("n_parts")]
+    def kept(c: Column) -> Column:
+        return F.when(keep, c) if nulls == "drop" else c
+
+    aggs = [F.count(kept(F.lit(1))).alias("n_parts")]
     for h in horizons:
         y, f = value(f"y_{h}"), value(f"f_{h}")
         aggs += [
-            F.sum((y - f) * (y - f)).alias(f"ss_res_{h}"),
-            F.var_pop(y).alias(f"var_{h}"),
-            F.min(y).alias(f"min_{h}"),
-            F.max(y).alias(f"max_{h}"),
+            F.sum(kept((y - f) * (y - f))).alias(f"ss_res_{h}"),
+            F.var_pop(kept(y)).alias(f"var_{h}"),
+            F.min(kept(y)).alias(f"min_{h}"),
+            F.max(kept(y)).alias(f"max_{h}"),
         ]
     stats = rows.groupBy("model").agg(*aggs)
 

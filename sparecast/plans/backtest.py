@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sparecast.config import FORECAST_STEPS, HORIZONS, BacktestConfig
 from sparecast.functions.expressions import date_lit, round_half_even
 from sparecast.operators import forecast as fc
-from sparecast.operators.cohort import cohort_is_bounded, select_parts_for
+from sparecast.operators.cohort import cohort_from_counts, cohort_is_bounded, qualifies, select_parts_for
 from sparecast.operators.horizons import array_horizon_totals, horizon_actuals, step_horizon_totals
 from sparecast.operators.scoring import (
     compare_forecasts,
@@ -29,7 +29,7 @@ from sparecast.operators.scoring import (
     scored_rows,
     with_winner,
 )
-from sparecast.operators.series import daily_history, daily_holdout, restrict_to_parts
+from sparecast.operators.series import daily_consumption, daily_history, daily_holdout, restrict_to_parts
 
 
 def baseline_forecasts(stored: DataFrame, parts: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
@@ -68,17 +68,25 @@ def run_backtest(
     *,
     model: fc.Model | None = None,
     nulls: str = "fail",
+    shared: "SharedInputs | None" = None,
 ) -> Backtest:
     """Plan a backtest; the config is checked before any ledger work.
 
     ``model`` is a per-part forecasting model; by default the seeded random
     candidate is used.  ``nulls`` is the scoring policy for NULL values.
+    ``shared`` supplies precomputed counts and daily roll-ups that several
+    backtests over the same ledger can read instead of the ledger.
     """
     cfg.validate()
-    cohort = select_parts_for(ledger, cfg)
-    bounded = cohort_is_bounded(cfg)
-    history = daily_history(ledger, cohort, cfg.date_min, cfg.date_end, parts_bounded=bounded)
-    holdout = daily_holdout(ledger, cohort, cfg.date_end, cfg.date_pred, parts_bounded=bounded)
+    if shared is None:
+        cohort = select_parts_for(ledger, cfg)
+        bounded = cohort_is_bounded(cfg)
+        history = daily_history(ledger, cohort, cfg.date_min, cfg.date_end, parts_bounded=bounded)
+        holdout = daily_holdout(ledger, cohort, cfg.date_end, cfg.date_pred, parts_bounded=bounded)
+    else:
+        cohort = shared.cohort(cfg)
+        history = shared.daily_between(cfg.date_min, cfg.date_end, cohort, include_start=True)
+        holdout = shared.daily_between(cfg.date_end, cfg.date_pred, cohort, include_start=False)
     with_history = history.select("part_id").distinct()
     if model is None:
         candidate = candidate_horizons(with_history, cfg.seed, cfg.horizons)
@@ -102,25 +110,87 @@ def run_backtest(
     )
 
 
+@dataclass(frozen=True)
+class SharedInputs:
+    """Ledger summaries written once and read by many backtests.
+
+    ``type_counts`` holds qualifying rows per (part, part type); any cohort
+    rule is a sum over it.  ``daily`` is the daily roll-up of every part over
+    the union of the backtests' windows.  Both are far smaller than the
+    ledger, and reading them with a date or type filter touches only the
+    needed files.
+    """
+
+    type_counts: DataFrame
+    daily: DataFrame
+
+    def cohort(self, cfg: BacktestConfig) -> DataFrame:
+        counts = self.type_counts
+        if cfg.part_type is not None:
+            counts = counts.where(F.col("part_type") == F.lit(cfg.part_type))
+        per_part = counts.groupBy("part_id").agg(F.sum("n").cast("long").alias("n_movements"))
+        return cohort_from_counts(
+            per_part,
+            min_movements=cfg.min_movements,
+            num_records=cfg.num_records,
+            pinned=cfg.pinned,
+            seed=cfg.seed,
+        )
+
+    def daily_between(self, lo: dt.date, hi: dt.date, cohort: DataFrame, *, include_start: bool) -> DataFrame:
+        start = F.col("process_date") >= date_lit(lo) if include_start else F.col("process_date") > date_lit(lo)
+        rows = self.daily.where(start & (F.col("process_date") <= date_lit(hi)))
+        return restrict_to_parts(rows, cohort).select("part_id", "process_date", "consumption")
+
+
+def write_shared_inputs(ledger: DataFrame, configs: Sequence[BacktestConfig], folder: str) -> SharedInputs:
+    """Compute and write the summaries that ``configs`` need, under ``folder``.
+
+    The daily table is range-partitioned and sorted by business day, so each
+    file and row group covers a short date range and a backtest's window
+    skips the rest by their min/max statistics.  Writing cuts the lineage:
+    later failures re-read these files instead of recomputing the ledger.
+    """
+    spark = ledger.sparkSession
+    lo = min(c.date_min for c in configs)
+    hi = max(c.date_pred for c in configs)
+    counts = (
+        ledger.where(qualifies(None) & F.col("part_id").isNotNull())
+        .groupBy("part_id", "part_type")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    rows = ledger.where(F.col("process_date").between(date_lit(lo), date_lit(hi)))
+    daily = daily_consumption(rows.select("part_id", "process_date", "movement_id", "usage"))
+    counts.write.parquet(f"{folder}/type_counts")
+    n_files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    daily.repartitionByRange(n_files, "process_date").sortWithinPartitions("process_date").write.parquet(
+        f"{folder}/daily"
+    )
+    return SharedInputs(
+        type_counts=spark.read.parquet(f"{folder}/type_counts"),
+        daily=spark.read.parquet(f"{folder}/daily"),
+    )
+
+
 def rolling_origin_backtest(
-    ledger: DataFrame, stored: DataFrame, configs: Sequence[BacktestConfig]
+    ledger: DataFrame, stored: DataFrame, configs: Sequence[BacktestConfig], scratch: str
 ) -> DataFrame:
     """Scores and verdict of every valid config, one row per (config, model).
 
     Invalid configs are skipped.  Rows with a NULL actual or forecast are
-    left out of that model's score.
+    left out of that model's score.  The ledger is scanned twice in all
+    (counts and daily roll-up, written under ``scratch``), however many
+    configs there are.
     """
-    parts = []
-    for cfg in configs:
-        if cfg.problem() is not None:
-            continue
-        bt = run_backtest(ledger, stored, cfg, nulls="drop")
-        parts.append(bt.scores.withColumn("config_id", F.lit(cfg.config_id).cast("long")))
-    if not parts:
+    valid = [c for c in configs if c.problem() is None]
+    if not valid:
         raise ValueError("no valid backtest configuration")
-    scores = parts[0]
-    for p in parts[1:]:
-        scores = scores.unionByName(p)
+    shared = write_shared_inputs(ledger, valid, scratch)
+    scores = None
+    for cfg in valid:
+        bt = run_backtest(ledger, stored, cfg, nulls="drop", shared=shared)
+        one = bt.scores.withColumn("config_id", F.lit(cfg.config_id).cast("long"))
+        scores = one if scores is None else scores.unionByName(one)
     return with_winner(scores, ["config_id"]).select(
         "config_id", "model", "n_parts", "r2_30d", "r2_60d", "r2_90d", "r2", "winner"
     )
