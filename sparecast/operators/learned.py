@@ -85,13 +85,16 @@ def learned_global_forecast(
     origins = list(origins or training_origins(cutoff, horizon=max(horizons)))
     if max(origins) > cutoff - dt.timedelta(days=max(horizons)):
         raise ValueError("a training origin's labels would reach past the cutoff")
-    known = known_by(ledger.where(F.col("process_date") <= date_lit(cutoff)), cutoff)
+    dated = ledger.where(F.col("process_date") <= date_lit(cutoff))
+    known = known_by(dated, cutoff)
     daily = daily_consumption(known.select("part_id", "process_date", "movement_id", "usage"))
     table = _features(daily, [*origins, cutoff], horizons)
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
 
     train = assembler.transform(table.where(F.col("origin") != date_lit(cutoff)))
-    parts = daily.select("part_id").distinct()
+    # Every part dated by the cutoff gets a forecast; one whose lines were all
+    # booked later has no known history and gets all-zero features.
+    parts = dated.select("part_id").distinct()
     at_cutoff = parts.join(table.where(F.col("origin") == date_lit(cutoff)), "part_id", "left").select(
         "part_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FEATURE_COLUMNS]
     )
