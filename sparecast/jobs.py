@@ -444,3 +444,16 @@ def learned_global_forecast(spark: SparkSession, base: str) -> DataFrame:
     """One model trained across all parts on past origins, forecasting after the cutoff."""
     t = Tables(spark, base)
     return learned.learned_global_forecast(t.ledger, t.config().date_end)
+
+
+def accuracy_by_demand_class(spark: SparkSession, base: str) -> DataFrame:
+    """R² and bias of the stored baseline and the candidate per demand class.
+
+    Parts of the comparison table are grouped by the class of their history
+    (smooth, erratic, intermittent, lumpy, no_demand), to show which demand
+    patterns each forecast handles badly.
+    """
+    b = _backtest(spark, base, nulls="drop")
+    cfg = b.config
+    classes = fc.demand_classification(b.history, cfg.date_min, cfg.date_end)
+    return sc.accuracy_by_group(b.compared, classes, "category")

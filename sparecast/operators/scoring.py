@@ -57,8 +57,15 @@ def _required(c: Column, what: str) -> Column:
     return F.when(c.isNull(), F.raise_error(F.lit(f"cannot score: {what} is null"))).otherwise(c)
 
 
-def r2_by_model(rows: DataFrame, horizons: Sequence[int] = HORIZONS, *, nulls: str = "fail") -> DataFrame:
-    """R² per horizon and their mean for each model in ``rows``.
+def r2_by_model(
+    rows: DataFrame,
+    horizons: Sequence[int] = HORIZONS,
+    *,
+    nulls: str = "fail",
+    keys: Sequence[str] = ("model",),
+    with_bias: bool = False,
+) -> DataFrame:
+    """R² per horizon and their mean for each model (or each group of ``keys``).
 
     ``nulls="fail"`` stops the job when a scored value is null;
     ``nulls="drop"`` leaves such rows out (and out of ``n_parts``).
@@ -88,7 +95,9 @@ def r2_by_model(rows: DataFrame, horizons: Sequence[int] = HORIZONS, *, nulls: s
             F.min(kept(y)).alias(f"min_{h}"),
             F.max(kept(y)).alias(f"max_{h}"),
         ]
-    stats = rows.groupBy("model").agg(*aggs)
+        if with_bias:
+            aggs.append(F.coalesce(F.sum(kept(f - y)), F.lit(0.0)).alias(f"bias_{h}d"))
+    stats = rows.groupBy(*keys).agg(*aggs)
 
     def r2(h: int) -> Column:
         ss_res, n = F.col(f"ss_res_{h}"), F.col("n_parts")
@@ -98,7 +107,8 @@ def r2_by_model(rows: DataFrame, horizons: Sequence[int] = HORIZONS, *, nulls: s
             .otherwise(F.lit(1.0) - ss_res / (n * F.col(f"var_{h}")))
         ).alias(f"r2_{h}d")
 
-    scored = stats.select("model", "n_parts", *[r2(h) for h in horizons])
+    bias = [f"bias_{h}d" for h in horizons] if with_bias else []
+    scored = stats.select(*keys, "n_parts", *[r2(h) for h in horizons], *bias)
     mean = sum((F.col(f"r2_{h}d") for h in horizons), F.lit(0.0)) / F.lit(float(len(horizons)))
     return scored.withColumn("r2", mean)
 
@@ -227,3 +237,26 @@ def forecast_bias(compared: DataFrame, horizons: Sequence[int] = HORIZONS) -> Da
     return totals.select("n_rows", F.explode(per_model).alias("m")).select(
         "m.model", "n_rows", *[f"m.bias_{h}d" for h in horizons]
     )
+
+
+def accuracy_by_group(compared: DataFrame, groups: DataFrame, group_col: str, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """R² and total signed error of both models per group of parts.
+
+    ``groups`` maps ``part_id`` to ``group_col`` (for example a demand
+    class).  Rows with a NULL value are left out of that model's figures.
+    """
+    tagged = compared.join(groups.select("part_id", group_col), "part_id")
+
+    def rows_for(model: str) -> DataFrame:
+        return tagged.select(
+            F.col(group_col),
+            F.lit(model).alias("model"),
+            *[F.col(f"actual_{h}d").cast("double").alias(f"y_{h}") for h in horizons],
+            *[F.col(f"{model}_{h}d").cast("double").alias(f"f_{h}") for h in horizons],
+        )
+
+    rows = rows_for("baseline").unionByName(rows_for("candidate"))
+    scores = r2_by_model(rows, horizons, nulls="drop", keys=(group_col, "model"), with_bias=True)
+    return scores.select(
+        group_col, "model", "n_parts", *[f"r2_{h}d" for h in horizons], "r2", *[f"bias_{h}d" for h in horizons]
+    )

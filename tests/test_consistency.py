@@ -85,3 +85,21 @@ def test_learned_forecast_covers_parts_and_beats_random(spark, data_dir):
     got = {r.model: r for r in r2_by_model(rows).collect()}
     for h in (30, 60, 90):
         assert got["learned"][f"r2_{h}d"] > got["random"][f"r2_{h}d"]
+
+
+def test_accuracy_by_demand_class_matches_pandas(spark, base):
+    got = jobs.accuracy_by_demand_class(spark, base).toPandas()
+    compared = jobs.compare_forecasts(spark, base).toPandas()
+    classes = jobs.demand_classification(spark, base).toPandas()[["part_id", "category"]]
+    rows = compared.merge(classes, on="part_id")
+    for (category, model), g in got.groupby(["category", "model"]):
+        sub = rows[rows.category == category]
+        cols = [f"actual_{h}d" for h in (30, 60, 90)] + [f"{model}_{h}d" for h in (30, 60, 90)]
+        sub = sub.dropna(subset=cols)
+        r = g.iloc[0]
+        assert r.n_parts == len(sub)
+        for h in (30, 60, 90):
+            y, f = sub[f"actual_{h}d"].to_numpy(float), sub[f"{model}_{h}d"].to_numpy(float)
+            assert r[f"bias_{h}d"] == pytest.approx((f - y).sum())
+            if len(y) >= 2 and y.min() != y.max():
+                assert r[f"r2_{h}d"] == pytest.approx(1 - ((y - f) ** 2).sum() / ((y - y.mean()) ** 2).sum())
