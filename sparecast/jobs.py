@@ -260,8 +260,13 @@ def horizon_forecasts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def submission_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Handed-in forecasts that cannot be scored, with the reason."""
-    _, quarantined = hz.split_submissions(Tables(spark, base).submissions)
+    """Handed-in forecasts that cannot be scored, with the reason.
+
+    Usable and unusable submissions are written to separate tables; the
+    quarantine table is returned.
+    """
+    folder = work_dir(spark, "submission_validation")
+    _, quarantined = hz.quarantine_submissions(Tables(spark, base).submissions, folder)
     return quarantined
 
 

@@ -119,3 +119,21 @@ def split_submissions(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("daily").isNotNull(), F.size("daily")).cast("int").alias("n_values"),
     )
     return usable, quarantined
+
+
+def quarantine_submissions(submissions: DataFrame, folder: str, mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
+    """Write usable and unusable submissions to separate tables under ``folder``.
+
+    ``folder/usable`` keeps the scorable submissions as they came;
+    ``folder/quarantine`` lists the others with their reason.  The rows are
+    split by one expression, so every submission lands in exactly one table.
+    Returns both tables read back.
+    """
+    usable, quarantined = split_submissions(submissions)
+    usable.write.mode(mode).parquet(f"{folder}/usable")
+    quarantined.write.mode(mode).parquet(f"{folder}/quarantine")
+    spark = submissions.sparkSession
+    return (
+        spark.read.schema(usable.schema).parquet(f"{folder}/usable"),
+        spark.read.schema(quarantined.schema).parquet(f"{folder}/quarantine"),
+    )

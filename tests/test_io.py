@@ -84,3 +84,16 @@ def test_jdbc_round_trip_keeps_everything(spark):
     back = jdbc.read_jdbc_sliced(spark, url, "LEDGER_RT", "process_date", lo, hi, 3, schema=LEDGER_SCHEMA, properties=props)
     assert back.rdd.getNumPartitions() == 3
     assert_same_rows(back.toPandas(), ledger.toPandas(), rtol=0, atol=0)
+
+
+def test_quarantine_keeps_every_submission_once(spark, data_dir, scratch):
+    from sparecast.operators.horizons import quarantine_submissions
+    from sparecast.sources.tables import read_submissions
+
+    subs = read_submissions(spark, os.path.join(data_dir, "odd", "submissions.parquet"))
+    usable, quarantined = quarantine_submissions(subs, scratch)
+    ids_ok = {r.submission_id for r in usable.select("submission_id").collect()}
+    ids_bad = {r.submission_id for r in quarantined.select("submission_id").collect()}
+    assert not ids_ok & ids_bad
+    assert len(ids_ok) + len(ids_bad) == subs.count() == usable.count() + quarantined.count()
+    assert set(r.reason for r in quarantined.collect()) <= {"null_list", "wrong_length", "null_element"}
