@@ -60,8 +60,36 @@ def start_update_stream(
     return writer.start()
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Current table of a changelog: the row of each key from its latest batch."""
+def read_latest(
+    spark: SparkSession, path: str, keys: Sequence[str], snapshot: str | None = None
+) -> DataFrame:
+    """Current table of a changelog: the row of each key from its latest batch.
+
+    With ``snapshot`` (written by :func:`compact`), only the batches after the
+    snapshot are read from the log; partition pruning on the batch column
+    skips the rest.
+    """
     log = spark.read.parquet(path)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        covered = base.agg(F.max(BATCH_COLUMN)).first()[0]
+        if covered is not None:
+            log = base.unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(covered)), allowMissingColumns=True)
     current = latest_per_key(log, keys, [BATCH_COLUMN])
     return current.drop(BATCH_COLUMN)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], target: str, snapshot: str | None = None) -> int:
+    """Write the current table of a changelog, with batch ids, to ``target``.
+
+    ``target`` must be a new folder; nothing is removed.  Later reads pass it
+    as ``snapshot``.  Returns the last batch id the snapshot covers.
+    """
+    log = spark.read.parquet(path)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        covered = base.agg(F.max(BATCH_COLUMN)).first()[0]
+        log = base.unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(covered)), allowMissingColumns=True)
+    last = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    latest_per_key(log.where(F.col(BATCH_COLUMN) <= F.lit(last)), keys, [BATCH_COLUMN]).write.parquet(target)
+    return int(last)
