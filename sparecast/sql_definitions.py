@@ -412,6 +412,30 @@ FROM smooth CROSS JOIN (SELECT unnest(range(1, 91)) AS step) st
 WHERE t = (SELECT max(t) FROM numbered)
 """
 
+# Croston's method by its recursion over each part's demand days.
+CROSTON_FORECAST_SQL = f"""
+WITH RECURSIVE {CONFIG_1}, {COHORT_STEPS}, {HISTORY_STEPS},
+demand AS (
+    SELECT h.part_id, h.consumption AS y, CAST(h.process_date - cfg.date_min + 1 AS INTEGER) AS t,
+           row_number() OVER (PARTITION BY h.part_id ORDER BY h.process_date) AS j
+    FROM history h, cfg WHERE h.consumption > 0
+),
+cro(part_id, j, t, z, p) AS (
+    SELECT part_id, j, t, y, CAST(t AS DOUBLE) FROM demand WHERE j = 1
+    UNION ALL
+    SELECT d.part_id, d.j, d.t, c.z + 0.1 * (d.y - c.z), c.p + 0.1 * ((d.t - c.t) - c.p)
+    FROM cro c JOIN demand d ON d.part_id = c.part_id AND d.j = c.j + 1
+),
+final AS (
+    SELECT c.part_id, c.z / c.p AS level FROM cro c
+    JOIN (SELECT part_id, max(j) AS k FROM demand GROUP BY part_id) m ON m.part_id = c.part_id AND m.k = c.j
+)
+SELECT p.part_id, CAST(s.step AS INTEGER) AS step, coalesce(f.level, 0.0) AS forecast
+FROM (SELECT DISTINCT part_id FROM history) p
+LEFT JOIN final f USING (part_id)
+CROSS JOIN (SELECT unnest(range(1, 91)) AS step) s
+"""
+
 SEASONAL_NAIVE_FORECAST_SQL = f"""
 WITH {CONFIG_1}, {COHORT_STEPS}, {HISTORY_STEPS}, {DENSE_STEPS}
 SELECT d.part_id, CAST(d.process_date - (cfg.date_end - 90) AS INTEGER) AS step, d.consumption AS forecast
@@ -531,6 +555,7 @@ QUERY_SQL: dict[str, str] = {
     "moving_average_forecast": MOVING_AVERAGE_FORECAST_SQL,
     "exponential_smoothing_forecast": EXPONENTIAL_SMOOTHING_FORECAST_SQL,
     "forecast_per_part": SEASONAL_NAIVE_FORECAST_SQL,
+    "croston_forecast": CROSTON_FORECAST_SQL,
     "demand_classification": DEMAND_CLASSIFICATION_SQL,
     "submission_leaderboard": SUBMISSION_LEADERBOARD_SQL,
 }
