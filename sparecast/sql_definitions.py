@@ -436,6 +436,29 @@ LEFT JOIN final f USING (part_id)
 CROSS JOIN (SELECT unnest(range(1, 91)) AS step) s
 """
 
+# Smoothing-weight search: every weight 0.05..0.95 run day by day, smallest
+# one-step-ahead squared error wins, near-ties to the smaller weight.
+SMOOTHING_PARAMETER_SEARCH_SQL = f"""
+WITH RECURSIVE {CONFIG_1}, {COHORT_STEPS}, {HISTORY_STEPS}, {DENSE_STEPS},
+numbered AS (
+    SELECT part_id, consumption AS y, row_number() OVER (PARTITION BY part_id ORDER BY process_date) AS t FROM dense
+),
+alphas AS (SELECT CAST(a AS DOUBLE) / 100 AS alpha FROM range(5, 100, 5) r(a)),
+ses(part_id, alpha, t, level, sse) AS (
+    SELECT n.part_id, a.alpha, n.t, n.y, CAST(0 AS DOUBLE) FROM numbered n, alphas a WHERE n.t = 1
+    UNION ALL
+    SELECT n.part_id, s.alpha, n.t, s.alpha * n.y + (1 - s.alpha) * s.level, s.sse + (n.y - s.level) ^ 2
+    FROM ses s JOIN numbered n ON n.part_id = s.part_id AND n.t = s.t + 1
+),
+final AS (SELECT * FROM ses WHERE t = (SELECT max(t) FROM numbered)),
+best AS (SELECT part_id, min(sse) AS m FROM final GROUP BY part_id),
+near_best AS (
+    SELECT f.*, row_number() OVER (PARTITION BY f.part_id ORDER BY f.alpha) AS rn
+    FROM final f JOIN best b USING (part_id) WHERE f.sse <= b.m + abs(b.m) * 1e-9
+)
+SELECT part_id, alpha, sse, level AS forecast FROM near_best WHERE rn = 1
+"""
+
 SEASONAL_NAIVE_FORECAST_SQL = f"""
 WITH {CONFIG_1}, {COHORT_STEPS}, {HISTORY_STEPS}, {DENSE_STEPS}
 SELECT d.part_id, CAST(d.process_date - (cfg.date_end - 90) AS INTEGER) AS step, d.consumption AS forecast
@@ -556,6 +579,7 @@ QUERY_SQL: dict[str, str] = {
     "exponential_smoothing_forecast": EXPONENTIAL_SMOOTHING_FORECAST_SQL,
     "forecast_per_part": SEASONAL_NAIVE_FORECAST_SQL,
     "croston_forecast": CROSTON_FORECAST_SQL,
+    "smoothing_parameter_search": SMOOTHING_PARAMETER_SEARCH_SQL,
     "demand_classification": DEMAND_CLASSIFICATION_SQL,
     "submission_leaderboard": SUBMISSION_LEADERBOARD_SQL,
 }
