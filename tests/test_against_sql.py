@@ -35,3 +35,16 @@ def test_job_matches_sql(spark, data_dir, folder, name):
 def test_core_jobs_match_sql_at_larger_scale(spark, data_dir, name):
     base = os.path.join(data_dir, "sf0.01")
     assert_same_rows(getattr(jobs, name)(spark, base).toPandas(), duck(base, QUERY_SQL[name]))
+
+
+@pytest.mark.parametrize("config_id", [1, 2, 3, 4, 5, 6, 7, 8, 9, 10])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cohort_of_every_config_matches_sql(spark, data_dir, folder, config_id):
+    from sparecast.operators.cohort import select_parts_for
+    from sparecast.sql_definitions import COHORT_STEPS
+
+    base = os.path.join(data_dir, folder)
+    t = jobs.Tables(spark, base)
+    got = select_parts_for(t.ledger, t.config(config_id)).toPandas()
+    sql = f"WITH cfg AS (SELECT * FROM backtest_configs WHERE config_id = {config_id}), {COHORT_STEPS} SELECT part_id, n_movements FROM cohort"
+    assert_same_rows(got, duck(base, sql))
