@@ -13,7 +13,6 @@ import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparecast.config import BacktestConfig, load_all_configs, load_config
 from sparecast.operators import approx
@@ -321,9 +320,7 @@ def scoring_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def backtest(spark: SparkSession, base: str) -> DataFrame:
     """End-to-end backtest of the standard config: both score rows with the verdict."""
-    return _backtest(spark, base).verdict_scores().select(
-        "model", "n_parts", "r2_30d", "r2_60d", "r2_90d", "r2", "winner"
-    )
+    return _backtest(spark, base).verdict_scores().select(*sc.SCORE_COLUMNS, "winner")
 
 
 def rolling_origin_backtest(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,6 @@ import pandas as pd
 import pytest
 
 from sparecast import jobs
-from sparecast.operators import approx
 from sparecast.operators import forecast as fc
 
 D = dt.date
