@@ -542,6 +542,87 @@ SELECT *, CASE WHEN r2 IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM board b2
 FROM board b
 """
 
+def _r2_case(h: int) -> str:
+    return f"""CASE WHEN count(*) < 2 THEN NULL
+             WHEN min(actual_{h}d) = max(actual_{h}d) THEN CASE WHEN sum((actual_{h}d - forecast_{h}d) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
+             ELSE 1 - sum((actual_{h}d - forecast_{h}d) ^ 2) / sum((actual_{h}d - m_{h}) ^ 2) END"""
+
+
+# Five models and the stored baseline on the standard cohort, rows with a NULL
+# left out, ranked by mean R².
+MODEL_TOURNAMENT_SQL = f"""
+WITH RECURSIVE {BACKTEST_STEPS}, {DENSE_STEPS},
+steps AS (SELECT CAST(unnest(range(1, 91)) AS INTEGER) AS step),
+numbered AS (
+    SELECT part_id, process_date, consumption AS y, row_number() OVER (PARTITION BY part_id ORDER BY process_date) AS t
+    FROM dense
+),
+ses(part_id, t, level) AS (
+    SELECT part_id, t, y FROM numbered WHERE t = 1
+    UNION ALL
+    SELECT n.part_id, n.t, 0.2 * n.y + 0.8 * s.level FROM ses s JOIN numbered n ON n.part_id = s.part_id AND n.t = s.t + 1
+),
+demand AS (
+    SELECT part_id, y, t, row_number() OVER (PARTITION BY part_id ORDER BY t) AS j FROM numbered WHERE y > 0
+),
+cro(part_id, j, t, z, p) AS (
+    SELECT part_id, j, t, y, CAST(t AS DOUBLE) FROM demand WHERE j = 1
+    UNION ALL
+    SELECT d.part_id, d.j, d.t, c.z + 0.1 * (d.y - c.z), c.p + 0.1 * ((d.t - c.t) - c.p)
+    FROM cro c JOIN demand d ON d.part_id = c.part_id AND d.j = c.j + 1
+),
+levels AS (
+    SELECT 'moving_average' AS model, d.part_id, avg(d.consumption) AS level FROM dense d, cfg
+    WHERE d.process_date > cfg.date_end - 28 GROUP BY d.part_id
+    UNION ALL
+    SELECT 'exp_smoothing', part_id, level FROM ses WHERE t = (SELECT max(t) FROM numbered)
+    UNION ALL
+    SELECT 'croston', p.part_id, coalesce(c.z / c.p, 0.0)
+    FROM (SELECT DISTINCT part_id FROM dense) p
+    LEFT JOIN (SELECT part_id, max(j) AS k FROM demand GROUP BY part_id) m USING (part_id)
+    LEFT JOIN cro c ON c.part_id = p.part_id AND c.j = m.k
+),
+daily AS (
+    SELECT 'random' AS model, part_id, step, forecast FROM candidate_daily
+    UNION ALL
+    SELECT 'seasonal_naive', d.part_id, CAST(d.process_date - (cfg.date_end - 90) AS INTEGER), d.consumption
+    FROM dense d, cfg WHERE d.process_date > cfg.date_end - 90
+    UNION ALL
+    SELECT l.model, l.part_id, s.step, l.level FROM levels l CROSS JOIN steps s
+),
+totals AS (
+    SELECT model, part_id,
+           CAST(round_even(sum(forecast) FILTER (WHERE step <= 30), 0) AS DOUBLE) AS forecast_30d,
+           CAST(round_even(sum(forecast) FILTER (WHERE step <= 60), 0) AS DOUBLE) AS forecast_60d,
+           CAST(round_even(sum(forecast) FILTER (WHERE step <= 90), 0) AS DOUBLE) AS forecast_90d
+    FROM daily GROUP BY model, part_id
+    UNION ALL
+    SELECT 'baseline', part_id, baseline_30d, baseline_60d, baseline_90d FROM baseline
+),
+scored AS (
+    SELECT t.model, a.actual_30d, a.actual_60d, a.actual_90d, t.forecast_30d, t.forecast_60d, t.forecast_90d,
+           avg(a.actual_30d) OVER (PARTITION BY t.model) AS m_30,
+           avg(a.actual_60d) OVER (PARTITION BY t.model) AS m_60,
+           avg(a.actual_90d) OVER (PARTITION BY t.model) AS m_90
+    FROM totals t JOIN actuals a USING (part_id)
+    WHERE t.forecast_30d IS NOT NULL AND t.forecast_60d IS NOT NULL AND t.forecast_90d IS NOT NULL
+),
+per_model AS (
+    SELECT model, count(*) AS n_parts, {_r2_case(30)} AS r2_30d, {_r2_case(60)} AS r2_60d, {_r2_case(90)} AS r2_90d
+    FROM scored GROUP BY model
+),
+models AS (
+    SELECT unnest(['random', 'seasonal_naive', 'moving_average', 'exp_smoothing', 'croston', 'baseline']) AS model
+),
+board AS (
+    SELECT m.model, coalesce(p.n_parts, 0) AS n_parts, p.r2_30d, p.r2_60d, p.r2_90d,
+           (p.r2_30d + p.r2_60d + p.r2_90d) / 3 AS r2
+    FROM models m LEFT JOIN per_model p USING (model)
+)
+SELECT *, CASE WHEN r2 IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM board b2 WHERE b2.r2 > b.r2) AS INTEGER) END AS rank
+FROM board b
+"""
+
 QUERY_SQL: dict[str, str] = {
     "select_parts": SELECT_PARTS_SQL,
     "select_parts_script_variant": SELECT_PARTS_SCRIPT_VARIANT_SQL,
@@ -580,6 +661,7 @@ QUERY_SQL: dict[str, str] = {
     "forecast_per_part": SEASONAL_NAIVE_FORECAST_SQL,
     "croston_forecast": CROSTON_FORECAST_SQL,
     "smoothing_parameter_search": SMOOTHING_PARAMETER_SEARCH_SQL,
+    "model_tournament": MODEL_TOURNAMENT_SQL,
     "demand_classification": DEMAND_CLASSIFICATION_SQL,
     "submission_leaderboard": SUBMISSION_LEADERBOARD_SQL,
 }
