@@ -1,7 +1,7 @@
 """Forecasting models against straightforward re-computations in numpy.
 
 The Spark versions are weighted sums, windows or grouped pandas code; the
-references here walk each series day by day as the definitions read.
+re-computations here walk each series day by day as the definitions read.
 """
 
 from __future__ import annotations
