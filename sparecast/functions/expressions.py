@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 
-def seeded_key(seed: int, *parts: Column | str) -> Column:
+def seeded_key(seed: int | Column, *parts: Column | str) -> Column:
     """Lower-case hex MD5 of the text ``seed:part1:part2...``.
 
     A seeded hash replaces ``RAND()``: it gives one fixed order for a seed,
-    independent of partitioning and run order.
+    independent of partitioning and run order.  ``seed`` may be a column when
+    rows carry their own seed.
     """
-    cols = [F.lit(str(seed))] + [F.col(p) if isinstance(p, str) else p for p in parts]
+    seed_col = seed if isinstance(seed, Column) else F.lit(str(seed))
+    cols = [seed_col] + [F.col(p) if isinstance(p, str) else p for p in parts]
     return F.md5(F.concat_ws(":", *[c.cast("string") for c in cols]))
 
 
-def seeded_int(seed: int, part: Column | str, step: Column | str, modulus: int) -> Column:
+def seeded_int(seed: int | Column, part: Column | str, step: Column | str, modulus: int) -> Column:
     """Pseudo-random whole number in ``[0, modulus)`` for one (part, step).
 
     The first 8 hex digits of the seeded MD5, read as an unsigned integer,

@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.config import FORECAST_STEPS, HORIZONS, BacktestConfig
@@ -23,6 +23,7 @@ from sparecast.operators.cohort import cohort_from_counts, cohort_is_bounded, qu
 from sparecast.operators.horizons import array_horizon_totals, horizon_actuals, step_horizon_totals
 from sparecast.operators.scoring import (
     compare_forecasts,
+    r2_by_model,
     rank_models,
     score_models,
     score_r2,
@@ -37,10 +38,12 @@ def baseline_forecasts(stored: DataFrame, parts: DataFrame, horizons: Sequence[i
     return restrict_to_parts(stored, parts).select("part_id", *[f"baseline_{h}d" for h in horizons])
 
 
-def candidate_horizons(parts: DataFrame, seed: int, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+def candidate_horizons(
+    parts: DataFrame, seed: int | Column, horizons: Sequence[int] = HORIZONS, keys: Sequence[str] = ("part_id",)
+) -> DataFrame:
     """Totals of the seeded random candidate, computed in-row per part."""
     daily = fc.random_daily_array(seed, max(max(horizons), FORECAST_STEPS))
-    return parts.select("part_id", *array_horizon_totals(daily, "candidate", horizons))
+    return parts.select(*keys, *array_horizon_totals(daily, "candidate", horizons))
 
 
 @dataclass(frozen=True)
@@ -172,6 +175,21 @@ def write_shared_inputs(ledger: DataFrame, configs: Sequence[BacktestConfig], fo
     )
 
 
+def config_table(spark, configs: Sequence[BacktestConfig]) -> DataFrame:
+    """Timeline and seed of each config as a small frame built in the JVM."""
+    rows = [
+        F.struct(
+            F.lit(c.config_id).cast("long").alias("config_id"),
+            date_lit(c.date_min).alias("date_min"),
+            date_lit(c.date_end).alias("date_end"),
+            date_lit(c.date_pred).alias("date_pred"),
+            F.lit(str(c.seed)).alias("seed"),
+        )
+        for c in configs
+    ]
+    return spark.range(1).select(F.explode(F.array(*rows)).alias("c")).select("c.*")
+
+
 def rolling_origin_backtest(
     ledger: DataFrame, stored: DataFrame, configs: Sequence[BacktestConfig], scratch: str
 ) -> DataFrame:
@@ -179,19 +197,68 @@ def rolling_origin_backtest(
 
     Invalid configs are skipped.  Rows with a NULL actual or forecast are
     left out of that model's score.  The ledger is scanned twice in all
-    (counts and daily roll-up, written under ``scratch``), however many
-    configs there are.
+    (counts and daily roll-up, written under ``scratch``).  Each config's
+    cohort is its own top-k; after that every step runs once for all
+    configs, keyed by ``config_id``, with the timeline and seed of each row's
+    config joined from a broadcast parameter table (one row per config, at
+    most the number the config loader accepts).
     """
     valid = [c for c in configs if c.problem() is None]
     if not valid:
         raise ValueError("no valid backtest configuration")
+    spark = ledger.sparkSession
     shared = write_shared_inputs(ledger, valid, scratch)
-    scores = None
+    horizons = valid[0].horizons
+    params = F.broadcast(config_table(spark, valid))
+
+    cohorts = None
     for cfg in valid:
-        bt = run_backtest(ledger, stored, cfg, nulls="drop", shared=shared)
-        one = bt.scores.withColumn("config_id", F.lit(cfg.config_id).cast("long"))
-        scores = one if scores is None else scores.unionByName(one)
-    return with_winner(scores, ["config_id"]).select(
+        one = shared.cohort(cfg).select(F.lit(cfg.config_id).cast("long").alias("config_id"), "part_id")
+        cohorts = one if cohorts is None else cohorts.unionByName(one)
+
+    lo, hi = min(c.date_min for c in valid), max(c.date_pred for c in valid)
+    rows = (
+        shared.daily.where(F.col("process_date").between(date_lit(lo), date_lit(hi)))
+        .join(cohorts, "part_id")
+        .join(params, "config_id")
+    )
+    d = F.col("process_date")
+    history = rows.where(d.between(F.col("date_min"), F.col("date_end")))
+    holdout = rows.where((d > F.col("date_end")) & (d <= F.col("date_pred")))
+
+    keys = ["config_id", "part_id"]
+    candidate = candidate_horizons(
+        history.select(*keys, "seed").distinct(), F.col("seed"), horizons, keys=keys
+    )
+    actuals = holdout.groupBy(*keys, "date_end").agg(
+        *[
+            F.coalesce(F.sum(F.when(d <= F.date_add(F.col("date_end"), h), F.col("consumption"))), F.lit(0.0)).alias(
+                f"actual_{h}d"
+            )
+            for h in horizons
+        ]
+    )
+    baseline = cohorts.join(stored.select("part_id", *[f"baseline_{h}d" for h in horizons]), "part_id")
+
+    def scored(forecasts: DataFrame, model: str) -> DataFrame:
+        return actuals.join(forecasts, keys).select(
+            "config_id",
+            F.lit(model).alias("model"),
+            *[F.col(f"actual_{h}d").cast("double").alias(f"y_{h}") for h in horizons],
+            *[F.col(f"{model}_{h}d").cast("double").alias(f"f_{h}") for h in horizons],
+        )
+
+    score_rows = scored(baseline, "baseline").unionByName(scored(candidate, "candidate"))
+    scores = r2_by_model(score_rows, horizons, nulls="drop", keys=("config_id", "model"))
+    names = params.select("config_id", F.explode(F.array(F.lit("baseline"), F.lit("candidate"))).alias("model"))
+    board = names.join(scores, ["config_id", "model"], "left").select(
+        "config_id",
+        "model",
+        F.coalesce(F.col("n_parts"), F.lit(0).cast("long")).alias("n_parts"),
+        *[f"r2_{h}d" for h in horizons],
+        "r2",
+    )
+    return with_winner(board, ["config_id"]).select(
         "config_id", "model", "n_parts", "r2_30d", "r2_60d", "r2_90d", "r2", "winner"
     )
 

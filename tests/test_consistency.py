@@ -103,3 +103,19 @@ def test_accuracy_by_demand_class_matches_pandas(spark, base):
             assert r[f"bias_{h}d"] == pytest.approx((f - y).sum())
             if len(y) >= 2 and y.min() != y.max():
                 assert r[f"r2_{h}d"] == pytest.approx(1 - ((y - f) ** 2).sum() / ((y - y.mean()) ** 2).sum())
+
+
+def test_rolling_origin_equals_one_backtest_per_config(spark, base, scratch):
+    from sparecast.operators.scoring import with_winner
+
+    t = jobs.Tables(spark, base)
+    configs = [c for c in load_all_configs(t.configs) if c.problem() is None]
+    got = bt.rolling_origin_backtest(t.ledger, t.stored, configs, scratch).toPandas()
+    parts = []
+    for cfg in configs:
+        one = with_winner(bt.run_backtest(t.ledger, t.stored, cfg, nulls="drop").scores)
+        parts.append(one.withColumn("config_id", F.lit(cfg.config_id).cast("long")).toPandas())
+    import pandas as pd
+
+    expected = pd.concat(parts)[got.columns]
+    assert_same_rows(got, expected)
