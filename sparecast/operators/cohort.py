@@ -18,8 +18,13 @@ from pyspark.sql import functions as F
 from sparecast.config import BacktestConfig
 from sparecast.functions.expressions import seeded_key
 
-BROADCAST_COHORT_LIMIT = 2_000_000
-"""A capped cohort of at most this many parts is broadcast to the ledger scan."""
+BROADCAST_COHORT_LIMIT = 100_000
+"""A capped cohort of at most this many parts is selected by Spark's top-k (each
+task keeps that many rows, one task merges them) and broadcast to the ledger
+scan; larger caps use a distributed selection and a shuffle join."""
+
+HASH_BUCKET_DIGITS = 4
+"""Hex digits of the seeded order key used to bucket parts for large caps."""
 
 
 def qualifies(part_type: int | None) -> Column:
@@ -50,6 +55,7 @@ def cohort_from_counts(
     num_records: int | None = None,
     pinned: Iterable[str] = (),
     seed: int = 0,
+    top_k_limit: int = BROADCAST_COHORT_LIMIT,
 ) -> DataFrame:
     """Apply threshold, priority order and cap to per-part counts."""
     eligible = counts.where(F.col("n_movements") >= F.lit(min_movements)).select(
@@ -57,13 +63,47 @@ def cohort_from_counts(
     )
     if num_records is None:
         return eligible
-    # Top-k: each partition keeps its best num_records rows, then one merge.
-    kept = eligible.orderBy(
-        pin_flag(pinned).desc(), seeded_key(seed, "part_id"), F.col("part_id")
-    ).limit(num_records)
-    if num_records <= BROADCAST_COHORT_LIMIT:
-        kept = F.broadcast(kept)
-    return kept
+    keyed = eligible.select(
+        "part_id",
+        "n_movements",
+        pin_flag(pinned).alias("_pinned"),
+        seeded_key(seed, "part_id").alias("_key"),
+    )
+    if num_records <= top_k_limit:
+        kept = keyed.orderBy(F.col("_pinned").desc(), "_key", "part_id").limit(num_records)
+        return F.broadcast(kept.select("part_id", "n_movements"))
+    return _large_cohort(keyed, num_records)
+
+
+def _large_cohort(keyed: DataFrame, num_records: int) -> DataFrame:
+    """Exact first ``num_records`` parts without a single merging task.
+
+    Pinned parts (a short parameter list) come first.  The rest follow the
+    seeded MD5 key, which is uniform, so counting parts per value of its
+    first hex digits (a histogram of at most 16^4 rows) finds the bucket in
+    which the cap falls: every part in a lower bucket is kept by a filter,
+    and only that one bucket is ordered and cut.
+    """
+    pinned = keyed.where(F.col("_pinned"))
+    n_pinned = pinned.count()
+    if n_pinned >= num_records:
+        kept = pinned.orderBy("_key", "part_id").limit(num_records)
+        return kept.select("part_id", "n_movements")
+    need = num_records - n_pinned
+    rest = keyed.where(~F.col("_pinned"))
+    bucket = F.substring("_key", 1, HASH_BUCKET_DIGITS)
+    counts = rest.groupBy(bucket.alias("bucket")).count().orderBy("bucket").collect()
+    below, cut, take = 0, None, 0
+    for row in counts:
+        if below + row["count"] >= need:
+            cut, take = row["bucket"], need - below
+            break
+        below += row["count"]
+    if cut is None:
+        return keyed.select("part_id", "n_movements")
+    inside = rest.where(bucket < F.lit(cut))
+    boundary = rest.where(bucket == F.lit(cut)).orderBy("_key", "part_id").limit(take)
+    return pinned.unionByName(inside).unionByName(boundary).select("part_id", "n_movements")
 
 
 def select_parts(

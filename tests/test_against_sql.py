@@ -48,3 +48,15 @@ def test_cohort_of_every_config_matches_sql(spark, data_dir, folder, config_id):
     got = select_parts_for(t.ledger, t.config(config_id)).toPandas()
     sql = f"WITH cfg AS (SELECT * FROM backtest_configs WHERE config_id = {config_id}), {COHORT_STEPS} SELECT part_id, n_movements FROM cohort"
     assert_same_rows(got, duck(base, sql))
+
+
+@pytest.mark.parametrize("cap", [1, 3, 40, 150, 10_000])
+def test_large_cap_selection_equals_top_k(spark, data_dir, cap):
+    from sparecast.operators.cohort import cohort_from_counts, qualifying_counts
+
+    t = jobs.Tables(spark, os.path.join(data_dir, "sf0.01"))
+    counts = qualifying_counts(t.ledger, None)
+    pins = ["4711", "1020", "0103585", "no-such-part"]
+    small = cohort_from_counts(counts, min_movements=5, num_records=cap, pinned=pins, seed=7).toPandas()
+    large = cohort_from_counts(counts, min_movements=5, num_records=cap, pinned=pins, seed=7, top_k_limit=0).toPandas()
+    assert_same_rows(large, small)
