@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_HEADER = ("PROCESS_DATE", "PART_I_D", "PART_CONSUMPTION")
-CSV_OPTIONS = {"header": "true", "sep": ";", "encoding": "UTF-8", "dateFormat": "yyyy-MM-dd"}
+CSV_OPTIONS = {
+    "header": "true",
+    "sep": ";",
+    "encoding": "UTF-8",
+    "dateFormat": "yyyy-MM-dd",
+    # Spark trims values when writing CSV unless told not to; ids keep their spaces.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 SERIES_CSV_SCHEMA = T.StructType(
     [
         T.StructField("process_date", T.DateType()),

@@ -63,7 +63,12 @@ def test_ingest_replaces_on_rerun(spark, scratch):
 
 def test_series_csv_round_trip(spark, scratch):
     dense = spark.createDataFrame(
-        [("007", dt.date(2023, 1, 1), 0.1), ("K-1-XL", dt.date(2023, 1, 2), -3.0), ("007", dt.date(2023, 1, 2), 1e-7)],
+        [
+            ("007", dt.date(2023, 1, 1), 0.1),
+            ("K-1-XL", dt.date(2023, 1, 2), -3.0),
+            ("007", dt.date(2023, 1, 2), 1e-7),
+            (" K-2 ", dt.date(2023, 1, 3), 2.5),
+        ],
         "part_id string, process_date date, consumption double",
     )
     path = f"{scratch}/csv"
