@@ -48,13 +48,19 @@ def scored_rows(
     joined = actuals.join(forecasts, "part_id")
     return joined.select(
         model_col.alias("model"),
+        "part_id",
         *[F.col(f"actual_{h}d").cast("double").alias(f"y_{h}") for h in horizons],
         *[F.col(f"{prefix}_{h}d").cast("double").alias(f"f_{h}") for h in horizons],
     )
 
 
-def _required(c: Column, what: str) -> Column:
-    return F.when(c.isNull(), F.raise_error(F.lit(f"cannot score: {what} is null"))).otherwise(c)
+def _required(c: Column, what: str, columns: Sequence[str]) -> Column:
+    """``c``, or a job failure naming the model and part when it is NULL."""
+    where = [F.lit("cannot score model "), F.col("model")] if "model" in columns else [F.lit("cannot score")]
+    if "part_id" in columns:
+        where += [F.lit(", part "), F.col("part_id")]
+    message = F.concat(*where, F.lit(f": {what} is null"))
+    return F.when(c.isNull(), F.raise_error(message)).otherwise(c)
 
 
 def r2_by_model(
@@ -81,7 +87,8 @@ def r2_by_model(
             keep = keep & F.col(f"y_{h}").isNotNull() & F.col(f"f_{h}").isNotNull()
 
     def value(name: str) -> Column:
-        return F.col(name) if nulls == "drop" else _required(F.col(name), name)
+        what = f"{'actual' if name.startswith('y_') else 'forecast'} {name[2:]}-day total"
+        return F.col(name) if nulls == "drop" else _required(F.col(name), what, rows.columns)
 
     def kept(c: Column) -> Column:
         return F.when(keep, c) if nulls == "drop" else c
