@@ -623,6 +623,98 @@ SELECT *, CASE WHEN r2 IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM board b2
 FROM board b
 """
 
+# Every valid config at once: the steps of one backtest keyed by config_id,
+# rows with a NULL value left out of the scores.
+ROLLING_ORIGIN_BACKTEST_SQL = f"""
+WITH cfg AS (
+    SELECT * FROM backtest_configs WHERE date_min <= date_end AND date_pred - date_end >= 90
+),
+counts AS (
+    SELECT cfg.config_id, m.part_id, count(*) AS n_movements
+    FROM movements m JOIN cfg ON (cfg.part_type IS NULL OR m.part_type = cfg.part_type)
+    WHERE m.movement_id IS NOT NULL AND m.usage IS NOT NULL
+    GROUP BY cfg.config_id, m.part_id
+),
+ranked AS (
+    SELECT c.config_id, c.part_id,
+           row_number() OVER (
+               PARTITION BY c.config_id
+               ORDER BY CASE WHEN list_contains(cfg.pinned, c.part_id) THEN 0 ELSE 1 END,
+                        md5(CAST(cfg.seed AS VARCHAR) || ':' || c.part_id), c.part_id) AS rn
+    FROM counts c JOIN cfg USING (config_id) WHERE c.n_movements >= cfg.min_movements
+),
+cohort AS (
+    SELECT r.config_id, r.part_id FROM ranked r JOIN cfg USING (config_id)
+    WHERE cfg.num_records IS NULL OR r.rn <= cfg.num_records
+),
+per_mov AS (SELECT part_id, process_date, movement_id, avg(usage) AS u FROM movements GROUP BY ALL),
+daily AS (SELECT part_id, process_date, coalesce(sum(u), 0.0) AS consumption FROM per_mov GROUP BY ALL),
+history AS (
+    SELECT co.config_id, d.part_id FROM cohort co JOIN daily d USING (part_id) JOIN cfg USING (config_id)
+    WHERE d.process_date BETWEEN cfg.date_min AND cfg.date_end
+),
+actuals AS (
+    SELECT co.config_id, d.part_id,
+           coalesce(sum(d.consumption) FILTER (WHERE d.process_date <= cfg.date_end + 30), 0.0) AS actual_30d,
+           coalesce(sum(d.consumption) FILTER (WHERE d.process_date <= cfg.date_end + 60), 0.0) AS actual_60d,
+           coalesce(sum(d.consumption) FILTER (WHERE d.process_date <= cfg.date_end + 90), 0.0) AS actual_90d
+    FROM cohort co JOIN daily d USING (part_id) JOIN cfg USING (config_id)
+    WHERE d.process_date > cfg.date_end AND d.process_date <= cfg.date_pred
+    GROUP BY co.config_id, d.part_id
+),
+baseline AS (
+    SELECT co.config_id, s.part_id, s.baseline_30d AS forecast_30d, s.baseline_60d AS forecast_60d,
+           s.baseline_90d AS forecast_90d
+    FROM cohort co JOIN stored_forecasts s USING (part_id)
+),
+candidate_daily AS (
+    SELECT p.config_id, p.part_id, s.step,
+           CAST(CAST(('0x' || substr(md5(CAST(cfg.seed AS VARCHAR) || ':' || p.part_id || ':' || CAST(s.step AS VARCHAR)), 1, 8)) AS UBIGINT) % 6 AS DOUBLE) AS forecast
+    FROM (SELECT DISTINCT config_id, part_id FROM history) p JOIN cfg USING (config_id)
+    CROSS JOIN (SELECT unnest(range(1, 91)) AS step) s
+),
+candidate AS (
+    SELECT config_id, part_id,
+           CAST(round_even(sum(forecast) FILTER (WHERE step <= 30), 0) AS DOUBLE) AS forecast_30d,
+           CAST(round_even(sum(forecast) FILTER (WHERE step <= 60), 0) AS DOUBLE) AS forecast_60d,
+           CAST(round_even(sum(forecast) FILTER (WHERE step <= 90), 0) AS DOUBLE) AS forecast_90d
+    FROM candidate_daily GROUP BY config_id, part_id
+),
+scored AS (
+    SELECT a.config_id, 'baseline' AS model, a.actual_30d, a.actual_60d, a.actual_90d,
+           b.forecast_30d, b.forecast_60d, b.forecast_90d
+    FROM actuals a JOIN baseline b USING (config_id, part_id)
+    UNION ALL
+    SELECT a.config_id, 'candidate', a.actual_30d, a.actual_60d, a.actual_90d,
+           c.forecast_30d, c.forecast_60d, c.forecast_90d
+    FROM actuals a JOIN candidate c USING (config_id, part_id)
+),
+kept AS (
+    SELECT *, avg(actual_30d) OVER w AS m_30, avg(actual_60d) OVER w AS m_60, avg(actual_90d) OVER w AS m_90
+    FROM scored
+    WHERE actual_30d IS NOT NULL AND actual_60d IS NOT NULL AND actual_90d IS NOT NULL
+      AND forecast_30d IS NOT NULL AND forecast_60d IS NOT NULL AND forecast_90d IS NOT NULL
+    WINDOW w AS (PARTITION BY config_id, model)
+),
+per_model AS (
+    SELECT config_id, model, count(*) AS n_parts,
+           {_r2_case(30)} AS r2_30d, {_r2_case(60)} AS r2_60d, {_r2_case(90)} AS r2_90d
+    FROM kept GROUP BY config_id, model
+),
+names AS (SELECT config_id, unnest(['baseline', 'candidate']) AS model FROM cfg),
+board AS (
+    SELECT n.config_id, n.model, coalesce(p.n_parts, 0) AS n_parts, p.r2_30d, p.r2_60d, p.r2_90d,
+           (p.r2_30d + p.r2_60d + p.r2_90d) / 3 AS r2
+    FROM names n LEFT JOIN per_model p USING (config_id, model)
+),
+verdict AS (
+    SELECT config_id, max(r2) FILTER (WHERE model = 'baseline') AS b, max(r2) FILTER (WHERE model = 'candidate') AS c
+    FROM board GROUP BY config_id
+)
+SELECT board.*, CASE WHEN v.b > v.c THEN 'baseline' ELSE 'candidate' END AS winner
+FROM board JOIN verdict v USING (config_id)
+"""
+
 QUERY_SQL: dict[str, str] = {
     "select_parts": SELECT_PARTS_SQL,
     "select_parts_script_variant": SELECT_PARTS_SCRIPT_VARIANT_SQL,
@@ -662,6 +754,7 @@ QUERY_SQL: dict[str, str] = {
     "croston_forecast": CROSTON_FORECAST_SQL,
     "smoothing_parameter_search": SMOOTHING_PARAMETER_SEARCH_SQL,
     "model_tournament": MODEL_TOURNAMENT_SQL,
+    "rolling_origin_backtest": ROLLING_ORIGIN_BACKTEST_SQL,
     "demand_classification": DEMAND_CLASSIFICATION_SQL,
     "submission_leaderboard": SUBMISSION_LEADERBOARD_SQL,
 }
