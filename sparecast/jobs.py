@@ -372,6 +372,12 @@ def ledger_profile(spark: SparkSession, base: str) -> DataFrame:
     return qa.ledger_profile(Tables(spark, base).ledger)
 
 
+def stored_forecast_timing(spark: SparkSession, base: str) -> DataFrame:
+    """Issue time of every stored forecast relative to the cutoff, flagging late issues."""
+    t = Tables(spark, base)
+    return qa.stored_forecast_timing(t.stored, t.config().date_end)
+
+
 def late_posting_report(spark: SparkSession, base: str) -> DataFrame:
     """Booking delay per month, and lines of history days booked after the cutoff."""
     t = Tables(spark, base)

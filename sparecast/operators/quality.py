@@ -220,3 +220,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*[F.col(c) for c in order])).alias("_latest"))
         .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others])
     )
+
+
+def stored_forecast_timing(stored: DataFrame, cutoff: dt.date) -> DataFrame:
+    """When each stored forecast was issued, relative to the backtest cutoff.
+
+    ``days_from_cutoff`` is the UTC calendar date of ``issued_at`` minus the
+    cutoff.  A row issued on or after the first holdout day could have seen
+    holdout demand, which would flatter the baseline's score.
+    """
+    first_holdout = utc_midnight(cutoff + dt.timedelta(days=1))
+    return stored.select(
+        "part_id",
+        "issued_at",
+        F.datediff(utc_date("issued_at"), date_lit(cutoff)).cast("int").alias("days_from_cutoff"),
+        (F.col("issued_at") >= first_holdout).alias("issued_after_cutoff"),
+    )

@@ -715,6 +715,14 @@ SELECT board.*, CASE WHEN v.b > v.c THEN 'baseline' ELSE 'candidate' END AS winn
 FROM board JOIN verdict v USING (config_id)
 """
 
+STORED_FORECAST_TIMING_SQL = f"""
+WITH {CONFIG_1}
+SELECT s.part_id, s.issued_at,
+       CAST((DATE '1970-01-01' + CAST(floor(epoch_us(s.issued_at) / 86400000000) AS INTEGER)) - cfg.date_end AS INTEGER) AS days_from_cutoff,
+       epoch_us(s.issued_at) >= epoch_us(CAST(cfg.date_end + 1 AS TIMESTAMP)) AS issued_after_cutoff
+FROM stored_forecasts s, cfg
+"""
+
 QUERY_SQL: dict[str, str] = {
     "select_parts": SELECT_PARTS_SQL,
     "select_parts_script_variant": SELECT_PARTS_SCRIPT_VARIANT_SQL,
@@ -755,6 +763,7 @@ QUERY_SQL: dict[str, str] = {
     "smoothing_parameter_search": SMOOTHING_PARAMETER_SEARCH_SQL,
     "model_tournament": MODEL_TOURNAMENT_SQL,
     "rolling_origin_backtest": ROLLING_ORIGIN_BACKTEST_SQL,
+    "stored_forecast_timing": STORED_FORECAST_TIMING_SQL,
     "demand_classification": DEMAND_CLASSIFICATION_SQL,
     "submission_leaderboard": SUBMISSION_LEADERBOARD_SQL,
 }
