@@ -68,19 +68,34 @@ def conform(
     return renamed.select(*casts)
 
 
-def write_table(df: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
+def write_table(
+    df: DataFrame, target: str, mode: str = "errorifexists", cluster_by: tuple[str, ...] = ()
+) -> DataFrame:
     """Write ``df`` as Parquet and return the written table read back.
 
     ``mode="overwrite"`` replaces an earlier table at ``target``; the default
-    refuses to touch an existing one.
+    refuses to touch an existing one.  ``cluster_by`` range-partitions and
+    sorts the rows by those columns first, so each file and row group covers
+    a narrow range and later filters on them skip the rest.
     """
+    if cluster_by:
+        n_files = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(n_files, *cluster_by).sortWithinPartitions(*cluster_by)
     df.write.mode(mode).parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
-def ingest_ledger(source: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
-    """Check, type and write a stock-movement ledger."""
-    return write_table(conform(source, LEDGER_SCHEMA, LEDGER_ORIGINAL_NAMES, optional=("posted_at",)), target, mode)
+def ingest_ledger(
+    source: DataFrame, target: str, mode: str = "errorifexists", cluster: bool = True
+) -> DataFrame:
+    """Check, type and write a stock-movement ledger.
+
+    By default the ledger is clustered by business day (then part, which
+    splits a very busy day over several files), because every backtest reads
+    it through date windows.
+    """
+    conformed = conform(source, LEDGER_SCHEMA, LEDGER_ORIGINAL_NAMES, optional=("posted_at",))
+    return write_table(conformed, target, mode, cluster_by=("process_date", "part_id") if cluster else ())
 
 
 def ingest_stored_forecasts(source: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
