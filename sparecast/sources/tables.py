@@ -95,12 +95,31 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def with_library_names(df: DataFrame, original_names: dict[str, str]) -> DataFrame:
+    """Rename original column names to this library's names where present."""
+    for old, new in original_names.items():
+        if old in df.columns and new not in df.columns:
+            df = df.withColumnRenamed(old, new)
+    return df
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    return project(spark.read.parquet(path), LEDGER_SCHEMA)
+    """The movement ledger, typed; original column names are accepted.
+
+    A ledger without ``posted_at`` reads it as NULL.
+    """
+    df = with_library_names(spark.read.parquet(path), LEDGER_ORIGINAL_NAMES)
+    if "posted_at" not in df.columns:
+        df = df.withColumn("posted_at", F.lit(None).cast(T.TimestampType()))
+    return project(df, LEDGER_SCHEMA)
 
 
 def read_stored_forecasts(spark: SparkSession, path: str) -> DataFrame:
-    return project(spark.read.parquet(path), STORED_FORECAST_SCHEMA)
+    """The stored forecasts, typed; original column names are accepted."""
+    df = with_library_names(spark.read.parquet(path), STORED_FORECAST_ORIGINAL_NAMES)
+    if "issued_at" not in df.columns:
+        df = df.withColumn("issued_at", F.lit(None).cast(T.TimestampType()))
+    return project(df, STORED_FORECAST_SCHEMA)
 
 
 def read_submissions(spark: SparkSession, path: str) -> DataFrame:

@@ -102,3 +102,23 @@ def test_quarantine_keeps_every_submission_once(spark, data_dir, scratch):
     assert not ids_ok & ids_bad
     assert len(ids_ok) + len(ids_bad) == subs.count() == usable.count() + quarantined.count()
     assert set(r.reason for r in quarantined.collect()) <= {"null_list", "wrong_length", "null_element"}
+
+
+def test_readers_accept_original_names(spark, scratch):
+    from sparecast.sources.tables import read_ledger, read_stored_forecasts
+
+    original = odd_ledger(spark).select(
+        F.col("part_id").alias("PART_I_D"),
+        F.col("part_type").alias("PART_TYPE"),
+        F.col("process_date").alias("PROCESS_DATE"),
+        F.col("movement_id").alias("MVMT_OBJECT_I_D"),
+        F.col("usage").alias("MVMT_USAGE"),
+    )
+    original.write.parquet(f"{scratch}/ledger")
+    got = read_ledger(spark, f"{scratch}/ledger")
+    assert got.columns == [f.name for f in LEDGER_SCHEMA.fields]
+    assert got.where(F.col("part_id") == "0103585").count() == 2
+    stored = spark.createDataFrame([("A ", 1.0, 2.0, None)], "GROUP_BY_VALUE string, PREDICTION_1_VALUE double, PREDICTION_2_VALUE double, PREDICTION_3_VALUE double")
+    stored.write.parquet(f"{scratch}/stored")
+    row = read_stored_forecasts(spark, f"{scratch}/stored").first()
+    assert (row.part_id, row.baseline_30d, row.baseline_90d) == ("A ", 1.0, None)
