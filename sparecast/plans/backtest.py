@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.config import FORECAST_STEPS, HORIZONS, BacktestConfig
-from sparecast.functions.expressions import date_lit, round_half_even
+from sparecast.functions.expressions import date_lit, round_half_even, seeded_int
 from sparecast.operators import forecast as fc
 from sparecast.operators.cohort import cohort_from_counts, cohort_is_bounded, qualifies, select_parts_for
-from sparecast.operators.horizons import array_horizon_totals, horizon_actuals, step_horizon_totals
+from sparecast.operators.horizons import horizon_actuals, step_horizon_totals
 from sparecast.operators.scoring import (
     compare_forecasts,
     r2_by_model,
@@ -39,11 +39,25 @@ def baseline_forecasts(stored: DataFrame, parts: DataFrame, horizons: Sequence[i
 
 
 def candidate_horizons(
-    parts: DataFrame, seed: int | Column, horizons: Sequence[int] = HORIZONS, keys: Sequence[str] = ("part_id",)
+    parts: DataFrame,
+    seed: int | Column,
+    horizons: Sequence[int] = HORIZONS,
+    keys: Sequence[str] = ("part_id",),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Totals of the seeded random candidate, computed in-row per part."""
-    daily = fc.random_daily_array(seed, max(max(horizons), FORECAST_STEPS))
-    return parts.select(*keys, *array_horizon_totals(daily, "candidate", horizons))
+    """Totals of the seeded random candidate per part, rounded half to even.
+
+    The steps are exploded and hashed in generated code, and summed by a
+    partial aggregation that leaves one row per part before its shuffle.
+    The draws are whole numbers, so the sums are exact in any order.
+    ``carry`` names columns (such as a per-row seed) the draws need.
+    """
+    steps = max(max(horizons), FORECAST_STEPS)
+    rows = parts.select(*keys, *carry, fc.steps_column(steps))
+    draw = seeded_int(seed, F.col("part_id"), F.col("step"), fc.RANDOM_HIGH + 1).cast("double")
+    return rows.groupBy(*keys).agg(
+        *[round_half_even(F.sum(F.when(F.col("step") <= F.lit(h), draw))).alias(f"candidate_{h}d") for h in horizons]
+    )
 
 
 @dataclass(frozen=True)
@@ -228,7 +242,7 @@ def rolling_origin_backtest(
 
     keys = ["config_id", "part_id"]
     candidate = candidate_horizons(
-        history.select(*keys, "seed").distinct(), F.col("seed"), horizons, keys=keys
+        history.select(*keys, "seed").distinct(), F.col("seed"), horizons, keys=keys, carry=["seed"]
     )
     actuals = holdout.groupBy(*keys, "date_end").agg(
         *[
