@@ -47,14 +47,6 @@ def flat_forecast(values: DataFrame, value_col: str, steps: int = FORECAST_STEPS
 # --- default candidate: seeded pseudo-random whole numbers ------------------
 
 
-def random_daily_array(seed: int | Column, steps: int = FORECAST_STEPS, high: int = RANDOM_HIGH) -> Column:
-    """Array of ``steps`` seeded draws in ``0..high`` for the row's part."""
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(steps)),
-        lambda s: seeded_int(seed, F.col("part_id"), s, high + 1).cast("double"),
-    )
-
-
 def random_forecast(
     parts: DataFrame, seed: int, steps: int = FORECAST_STEPS, high: int = RANDOM_HIGH
 ) -> DataFrame:
