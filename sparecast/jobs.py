@@ -465,3 +465,11 @@ def accuracy_by_demand_class(spark: SparkSession, base: str) -> DataFrame:
     cfg = b.config
     classes = fc.demand_classification(b.history, cfg.date_min, cfg.date_end)
     return sc.accuracy_by_group(b.compared, classes, "category")
+
+
+def model_tournament_with_learned(spark: SparkSession, base: str) -> DataFrame:
+    """The model tournament with the learned global model as one more contestant."""
+    t = Tables(spark, base)
+    cfg = t.config()
+    learned_totals = learned.learned_global_forecast(t.ledger, cfg.date_end, cfg.horizons)
+    return bt.model_tournament(t.ledger, t.stored, cfg, extra={"learned": learned_totals})

@@ -316,8 +316,18 @@ def seasonal_naive_totals(
     return history.groupBy("part_id").agg(*[total(h) for h in horizons])
 
 
-def model_tournament(ledger: DataFrame, stored: DataFrame, cfg: BacktestConfig) -> DataFrame:
-    """Built-in models and the stored baseline, scored and ranked on one cohort."""
+def model_tournament(
+    ledger: DataFrame,
+    stored: DataFrame,
+    cfg: BacktestConfig,
+    extra: dict[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Built-in models and the stored baseline, scored and ranked on one cohort.
+
+    ``extra`` adds contestants given as horizon totals
+    (``part_id, forecast_30d, ...``); they are rounded half to even like the
+    built-in models' totals.
+    """
     bt = run_backtest(ledger, stored, cfg, nulls="drop")
     h, lo, hi = bt.history, cfg.date_min, cfg.date_end
     totals = {
@@ -332,6 +342,10 @@ def model_tournament(ledger: DataFrame, stored: DataFrame, cfg: BacktestConfig)
             "part_id", *[F.col(f"baseline_{x}d").alias(f"forecast_{x}d") for x in cfg.horizons]
         ),
     }
+    for name, frame in (extra or {}).items():
+        totals[name] = frame.select(
+            "part_id", *[round_half_even(F.col(f"forecast_{x}d")).alias(f"forecast_{x}d") for x in cfg.horizons]
+        )
     rows = None
     for name, frame in totals.items():
         r = scored_rows(bt.actuals, frame, name, "forecast", cfg.horizons)

@@ -119,3 +119,15 @@ def test_rolling_origin_equals_one_backtest_per_config(spark, base, scratch):
 
     expected = pd.concat(parts)[got.columns]
     assert_same_rows(got, expected)
+
+
+def test_tournament_with_learned_keeps_the_other_rows(spark, base):
+    plain = jobs.model_tournament(spark, base).toPandas().set_index("model")
+    board = jobs.model_tournament_with_learned(spark, base).toPandas().set_index("model")
+    assert set(board.index) == set(plain.index) | {"learned"}
+    for model in plain.index:
+        assert board.loc[model, "n_parts"] == plain.loc[model, "n_parts"]
+        assert board.loc[model, "r2"] == pytest.approx(plain.loc[model, "r2"], nan_ok=True)
+    ranked = board.dropna(subset=["r2"])
+    for model, row in ranked.iterrows():
+        assert row["rank"] == 1 + (ranked["r2"] > row["r2"]).sum()
