@@ -25,6 +25,7 @@ from sparecast.operators import scoring as sc
 from sparecast.operators import series as se
 from sparecast.plans import backtest as bt
 from sparecast.plans import leaderboard as lb
+from sparecast.session import work_dir
 from sparecast.sources import export, ingest, jdbc
 from sparecast.sources import tables as tb
 
@@ -63,18 +64,6 @@ class Tables:
         return load_config(self.configs, config_id)
 
 
-def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the session's checkpoint folder.
-
-    The checkpoint folder (``spark.checkpoint.dir``) is shared storage on a
-    cluster; the job never falls back to a machine-local folder.
-    """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    return f"{root.rstrip('/')}/sparecast/{job}-{uuid.uuid4().hex}"
-
-
 # --- cohort ---------------------------------------------------------------------
 
 
