@@ -7,11 +7,12 @@ piece).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparecast.llm import decontamination, simhash
+from sparecast.llm import decontamination, secret_scan, simhash
 from sparecast.llm.storage import read_table
+from sparecast.session import work_dir
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +34,23 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select(F.col("id").alias("doc_id"), digits.alias("fingerprint"), "component_id")
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document: how many of the basic kinds, and where all of them stand."""
+    docs = read_table(spark, folder, "documents")
+    found = secret_scan.find_secrets(docs, f"{work_dir(spark, 'secrets')}/ledger", keep=["doc_id"])
+    basic = [r.kind for r in (secret_scan.ASSIGN, secret_scan.ACCESS, secret_scan.HEX)]
+
+    def of_kinds(kinds: list[str]) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc.doc_id",
+        *(F.size(of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in basic),
+        F.sha2(listed(of_kinds(basic)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
