@@ -10,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparecast.llm import decontamination, secret_scan, simhash
+from sparecast.llm import decontamination, packing, quality_rules, secret_scan, simhash, token_counts
 from sparecast.llm.storage import read_table
+from sparecast.llm.tokens import tokenizer_path
 from sparecast.session import work_dir
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+MOST_TOKENS = 4096
+
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document stand in passages of the benchmark, and of which items."""
@@ -54,3 +59,26 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(basic)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text counts of each document and whether it passes the quality rules of its language and source."""
+    judged = quality_rules.judge_quality(read_table(spark, folder, "documents"), keep=["doc_id"])
+    return judged.select("doc.doc_id", *quality_rules.COUNTS, "base_failed", "kept", F.array_join("failed", ",").alias("failed"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path(WORD_TOKENIZER))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a training sequence."""
+    docs = read_table(spark, folder, "documents")
+    counts = token_counts.count_tokens(
+        docs, f"{work_dir(spark, 'token_counts')}/counts", tokenizer_path(PIECE_TOKENIZER), keep=["doc_id"]
+    )
+    return counts.select("doc.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MOST_TOKENS).alias("over_limit"))
