@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparecast.llm import decontamination, packing, quality_rules, secret_scan, simhash, token_counts
+from sparecast.llm import decontamination, language_id, packing, quality_rules, secret_scan, simhash, token_counts
 from sparecast.llm.storage import read_table
 from sparecast.llm.tokens import tokenizer_path
 from sparecast.session import work_dir
@@ -82,3 +82,11 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         docs, f"{work_dir(spark, 'token_counts')}/counts", tokenizer_path(PIECE_TOKENIZER), keep=["doc_id"]
     )
     return counts.select("doc.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MOST_TOKENS).alias("over_limit"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document, and whether it was held out of training."""
+    docs = read_table(spark, folder, "documents")
+    rows = docs.select("text", F.struct("doc_id", language_id.held_out("doc_id").alias("held_out")).alias("key"))
+    found = language_id.predict_language(rows, language_id.train(docs), keep=["key"])
+    return found.select("doc.key.doc_id", "doc.key.held_out", "lang_pred", "score")
