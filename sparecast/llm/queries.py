@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparecast.llm import decontamination, language_id, packing, quality_rules, secret_scan, simhash, token_counts
+from sparecast.llm import decontamination, language_id, license_scan, packing, quality_rules, secret_scan, simhash, token_counts, url_filter
 from sparecast.llm.storage import read_table
 from sparecast.llm.tokens import tokenizer_path
 from sparecast.session import work_dir
@@ -18,6 +18,14 @@ from sparecast.session import work_dir
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 MOST_TOKENS = 4096
+URL_RULES = (
+    url_filter.HostRule(url_filter.ALLOW, "com"),
+    url_filter.HostRule(url_filter.BLOCK, "example.com", "/en/"),
+    url_filter.HostRule(url_filter.ALLOW, "www.example.com", "/en/"),
+    url_filter.HostRule(url_filter.BLOCK, "net", "/es/"),
+    url_filter.HostRule(url_filter.BLOCK, "net", "/fr/"),
+    *url_filter.UNWANTED_PAGES,
+)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +98,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     rows = docs.select("text", F.struct("doc_id", language_id.held_out("doc_id").alias("held_out")).alias("key"))
     found = language_id.predict_language(rows, language_id.train(docs), keep=["key"])
     return found.select("doc.key.doc_id", "doc.key.held_out", "lang_pred", "score")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL of each page is allowed, and by which rule."""
+    judged = url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES, keep=["page_id"])
+    return judged.select("doc.page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The best covered licence notice of each document, and all licences it names."""
+    found = license_scan.find_licenses(read_table(spark, folder, "documents"), keep=["doc_id"])
+    # The highest coverage, then the longest notice, then the first.
+    best = F.array_max(F.transform("found", lambda n: F.struct(n["coverage"], n["end"] - n["start"], -n["start"], n["license"].alias("license"), n["start"].alias("start"), n["end"].alias("end"))))
+    return found.withColumn("best", best).select(
+        "doc.doc_id",
+        "best.license",
+        F.col("best.coverage").alias("coverage"),
+        F.col("best.start").cast("long").alias("start_word"),
+        F.col("best.end").cast("long").alias("end_word"),
+        F.array_join(F.array_sort(F.array_distinct("found.license")), ",").alias("licenses"),
+    )
