@@ -102,14 +102,24 @@ class Template:
 
 
 def notices_in(text: bytes | None, templates: Sequence[Template], least: float = LEAST_COVERAGE) -> list[tuple[str, float, int, int, int]]:
-    """Notices in a text: licence, coverage, start and end in words, and number of the template."""
+    """Notices in a text: licence, coverage, start and end in words, and number of the template.
+
+    Of notices that overlap, the best covered stays, then the longest.
+    """
     words = words_of(text)
     vocabulary = set(words)
-    return [
+    found = [
         (template.license, coverage, start, end, number)
         for number, template in enumerate(templates)
         for coverage, start, end in template.occurs_in(words, vocabulary, least)
     ]
+    kept: list[tuple[str, float, int, int, int]] = []
+    for notice in sorted(found, key=lambda n: (-n[1], n[2] - n[3], n[4], n[2])):
+        at = bisect_left(kept, notice[2], key=lambda n: n[2])
+        free = (at == 0 or kept[at - 1][3] <= notice[2]) and (at == len(kept) or kept[at][2] >= notice[3])
+        if free:
+            kept.insert(at, notice)
+    return kept
 
 
 def find_licenses(

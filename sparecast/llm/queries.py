@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparecast.llm import decontamination, language_id, license_scan, packing, quality_rules, secret_scan, simhash, token_counts, url_filter
+from sparecast.llm import decontamination, html_extract, language_id, license_scan, packing, quality_rules, secret_scan, simhash, token_counts, url_filter
 from sparecast.llm.storage import read_table
 from sparecast.llm.tokens import tokenizer_path
 from sparecast.session import work_dir
@@ -119,3 +119,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.col("best.end").cast("long").alias("end_word"),
         F.array_join(F.array_sort(F.array_distinct("found.license")), ",").alias("licenses"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = html_extract.extract_main_text(read_table(spark, folder, "pages"), keep=["page_id", "url"])
+    return pages.select("doc.page_id", "doc.url", "text", F.length("text").cast("long").alias("n_chars"))
