@@ -44,13 +44,15 @@ def _bytes_of(text: str) -> bytes:
 
 
 def train(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> ByteTagger | None:
-    """Learn from the ``rows`` labelled documents that come first by a hash; None if there are none."""
+    """Learn from at most ``rows`` labelled documents, chosen by a hash; None if there are none."""
     body, order = F.col(text), F.xxhash64(text, doc_id)
     start = F.pmod(order, F.greatest(F.length(body) - TRAINING_CHARS, F.lit(0)) + 1).cast("int") + 1
-    usable = docs.where(F.col(doc_id).isNotNull() & ~held_out(doc_id) & F.col(lang).isNotNull() & body.rlike(r"\p{L}"))
-    # The sample orders by hash first, so that only the chosen rows are cut and sent.
+    usable = docs.where(F.col(doc_id).isNotNull() & ~held_out(doc_id) & F.col(lang).isNotNull())
+    # A share of twice the sample goes on, so that what tasks send does not grow with their number.
+    share = min(2 * rows / max(usable.count(), 1), 1.0)
+    usable = usable.where((F.pmod(order, F.lit(1 << 20)) < share * (1 << 20)) & body.rlike(r"\p{L}"))
     sample = usable.select(order.alias("order"), body.substr(start, F.lit(TRAINING_CHARS)).alias("text"), F.col(lang).cast("string").alias("lang"))
-    chosen = sample.orderBy("order", "text", "lang").limit(rows).collect()
+    chosen = sample.orderBy(F.xxhash64("order"), "text", "lang").limit(rows).collect()
     if not chosen:
         return None
     classes = sorted({row.lang for row in chosen})
