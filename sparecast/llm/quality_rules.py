@@ -102,24 +102,20 @@ def thresholds(counts: DataFrame, group: Sequence[str] = ("lang", "source"), lea
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(r, SKETCH_SIZE).alias(r) for r in RATES)
     )
 
-    def merged(keys: list[str], suffix: str) -> DataFrame:
-        parts = [F.coalesce(F.col(k).cast("string"), F.lit("\0")).alias(f"part{n}") for n, k in enumerate(keys)] or [F.lit("").alias("part0")]
-        return sketches.groupBy(*parts).agg(
-            F.sum("n").alias(f"n{suffix}"), *(F.kll_merge_agg_double(r).alias(f"{r}{suffix}") for r in RATES)
-        )
-
-    # One row per language, and one row in all.
-    part = F.coalesce(F.col("key.k0").cast("string"), F.lit("\0")).alias("part0")
-    joined = sketches.withColumn("part0", part).join(merged(["key.k0"], "_first"), "part0").drop("part0")
-    joined = joined.withColumn("part0", F.lit("")).join(merged([], "_all"), "part0")
-
-    def limit(rate: str) -> Column:
-        sketch = F.when(F.col("n") >= least_rows, F.col(rate)).when(F.col("n_first") >= least_rows, F.col(f"{rate}_first"))
-        sketch = sketch.otherwise(F.col(f"{rate}_all"))
+    merged = [F.kll_merge_agg_double(r).alias(r) for r in RATES]
+
+    def limit(rate: str, sketch: Column) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         return (high + FENCE * F.greatest(high - low, F.lit(RATES[rate][1]))).alias(rate)
 
-    return joined.select("key", *(limit(r) for r in RATES))
+    # The limits over everything are a few numbers.
+    overall = sketches.groupBy().agg(F.sum("n").alias("n"), *merged).where("n > 0").select(*(limit(r, F.col(r)) for r in RATES)).first()
+    first = F.xxhash64(F.struct("key.k0")).alias("first")
+    by_first = sketches.groupBy(first).agg(F.sum("n").alias("n"), *merged).where(F.col("n") >= least_rows)
+    by_first = by_first.select("first", *(limit(r, F.col(r)).alias(f"{r}_first") for r in RATES))
+    joined = sketches.select("*", first).join(by_first, "first", "left")
+    limits = {r: F.when(F.col("n") >= least_rows, limit(r, F.col(r))).otherwise(F.coalesce(f"{r}_first", F.lit(overall and overall[r]))) for r in RATES}
+    return joined.select("key", *(column.alias(r) for r, column in limits.items()))
 
 
 def judge_quality(docs: DataFrame, *, keep: Sequence[str] = (), group: Sequence[str] = ("lang", "source"), text: str = "text") -> DataFrame:
