@@ -44,6 +44,16 @@ LABELLED_PAGES = (
     <div class="article-body text story" data-main="yes"><p>{_LONG}</p><h3>Later</h3><p>{_LINE}</p><p>No.</p><p>{_LONG}</p></div>
     <div class="promo sponsored ads"><p>{_LINE}</p></div><div class="related"><ul>{_LINKED}</ul></div><div class="popup modal">{_FORM}<p>{_LINE}</p></div>
     <div class="copyright"><p>{_LINE}</p></div></div></body>""",
+    f"""<body><div class="menu">{_LINKS}</div><div id="main" class="page-text" data-main="yes"><p>{_LINE}</p><p>{_LINE}</p></div>
+    <div class="comments"><p>{_LINE}</p></div></body>""",
+    f"""<body><article class="story" data-main="yes"><p>{_LONG}</p><div class="comments" data-main="no"><p>{_LONG}</p></div></article>
+    <div id="comments"><h3>Comments</h3><p>{_LONG}</p><p>{_LINE}</p></div><div class="sidebar"><p>{_LONG}</p></div></body>""",
+    f"""<body><div class="cookie"><p>{_LINE}</p></div><div class="post content" data-main="yes"><p>{_LONG}</p><div class="ad" data-main="no">{_LINE}</div></div>
+    <div class="replies responses"><p>{_LONG}</p></div><div class="notice"><p>{_LONG}</p></div><div class="footer"><p>{_LINE}</p></div></body>""",
+    f"""<body><div><div><nav>{_LINKS}</nav></div></div><article data-main="yes"><div><div><div><div><p>{_LINE}</p></div></div></div></div></article>
+    <div><div><footer>{_LINE}</footer></div></div></body>""",
+    f"""<body><div><div class="menu">{_LINKS}</div></div><main data-main="yes"><div><section><div><h2>Snow</h2><p>{_LINE}</p></div></section></div>
+    <div><div><div><p>{_LONG}</p></div></div></div></main><div><div class="widget"><div><p>{_LINE}</p></div></div></div></body>""",
     # No names at all: only tags and text tell.
     f"""<body><div>{_LINKS}</div><div data-main="yes"><p>{_LONG}</p><p>{_LINE}</p><p>{_LONG}</p></div><div>{_FORM}</div><div>{_LINKS}</div></body>""",
     f"""<body><div>{_LINKS}</div><div data-main="yes"><h1>The mill</h1><p>{_LONG}</p><p>{_LONG}</p></div><div>{_LINKED}</div></body>""",
