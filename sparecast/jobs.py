@@ -30,6 +30,7 @@ from sparecast.sources import export, ingest, jdbc
 from sparecast.sources import tables as tb
 
 STANDARD_CONFIG = 1
+UNCAPPED_CONFIG = 6
 SCRIPT_CONFIG = 2
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
@@ -312,6 +313,17 @@ def backtest(spark: SparkSession, base: str) -> DataFrame:
     return _backtest(spark, base).verdict_scores().select(*sc.SCORE_COLUMNS, "winner")
 
 
+def custom_model_backtest(spark: SparkSession, base: str, model: fc.Model | None = None) -> DataFrame:
+    """A user's model scored against the stored baseline over all eligible parts, with the verdict.
+
+    ``model`` gets one part's gap-free daily history and the number of days to
+    forecast; by default it is the mean of each weekday over the whole history.
+    """
+    t = Tables(spark, base)
+    run = bt.run_backtest(t.ledger, t.stored, t.config(UNCAPPED_CONFIG), model=model or fc.weekday_profile(None), nulls="drop")
+    return run.verdict_scores().select(*sc.SCORE_COLUMNS, "winner")
+
+
 def rolling_origin_backtest(spark: SparkSession, base: str) -> DataFrame:
     """Backtest of every valid config; invalid configs are skipped."""
     t = Tables(spark, base)

@@ -1,10 +1,10 @@
 """Approximate per-part summaries for sizing and triage at scale.
 
-Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``): each
+Distinct counts use mergeable theta sketches (``theta_sketch_agg``): each
 task keeps a small sketch per part and sketches are unioned after the
 shuffle, so a part with billions of rows costs one sketch, not a distinct
-shuffle.  The sketch stores exact hashes while it is small, so low counts
-come out exact.  Quantiles use Spark's ``percentile_approx`` over each
+shuffle.  The sketch keeps whole 64-bit hashes until it is full, so counts
+below its size come out exact.  Quantiles use Spark's ``percentile_approx`` over each
 part's gap-free window, whose size is fixed by the window length.
 """
 
@@ -17,22 +17,22 @@ from pyspark.sql import functions as F
 
 from sparecast.operators.series import fill_daily_gaps
 
-HLL_LG_K = 14
-"""Sketch size: 2^14 buckets, about 0.8% standard error for large counts."""
+SKETCH_LG_K = 14
+"""Sketch size: 2^14 hashes, about 0.8% standard error for larger counts."""
 
 
-def part_activity(ledger: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+def part_activity(ledger: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact rows, approximate distinct movements and active days per part."""
     sketches = ledger.groupBy("part_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.hll_sketch_agg(F.col("movement_id"), lg_k).alias("movements_sketch"),
-        F.hll_sketch_agg(F.unix_date(F.col("process_date")), lg_k).alias("days_sketch"),
+        F.theta_sketch_agg(F.col("movement_id"), lg_k).alias("movements_sketch"),
+        F.theta_sketch_agg(F.unix_date(F.col("process_date")), lg_k).alias("days_sketch"),
     )
     return sketches.select(
         "part_id",
         "n_rows",
-        F.hll_sketch_estimate("movements_sketch").alias("approx_movements"),
-        F.hll_sketch_estimate("days_sketch").alias("approx_active_days"),
+        F.theta_sketch_estimate("movements_sketch").alias("approx_movements"),
+        F.theta_sketch_estimate("days_sketch").alias("approx_active_days"),
     )
 
 

@@ -124,11 +124,11 @@ def seasonal_naive(season: int = 90) -> Model:
     return model
 
 
-def weekday_profile(weeks: int = 8) -> Model:
-    """Mean of each weekday over the last ``weeks`` weeks, repeated by weekday."""
+def weekday_profile(weeks: int | None = 8) -> Model:
+    """Mean of each weekday over the last ``weeks`` weeks (None: all history), repeated by weekday."""
 
     def model(history: pd.Series, steps: int) -> np.ndarray:
-        recent = history.iloc[-7 * weeks :]
+        recent = history if weeks is None else history.iloc[-7 * weeks :]
         profile = recent.groupby(recent.index.dayofweek).mean()
         start = history.index[-1] + pd.Timedelta(days=1)
         days = pd.date_range(start, periods=steps, freq="D").dayofweek

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from sparecast.config import HORIZONS
 from sparecast.functions.expressions import date_lit
 from sparecast.operators.series import daily_consumption, known_by
+from sparecast.session import work_dir
 
 FEATURE_WINDOWS: tuple[int, ...] = (7, 28, 91, 182, 364)
 """Trailing windows, in days, whose consumption totals are features."""
@@ -88,15 +89,20 @@ def learned_global_forecast(
     dated = ledger.where(F.col("process_date") <= date_lit(cutoff))
     known = known_by(dated, cutoff)
     daily = daily_consumption(known.select("part_id", "process_date", "movement_id", "usage"))
-    table = _features(daily, [*origins, cutoff], horizons)
+    # Training reads the features many times; the ledger is read for them once.
+    path = f"{work_dir(ledger.sparkSession, 'learned_features')}/features"
+    _features(daily, [*origins, cutoff], horizons).write.parquet(path)
+    table = ledger.sparkSession.read.parquet(path)
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
 
     train = assembler.transform(table.where(F.col("origin") != date_lit(cutoff)))
     # Every part dated by the cutoff gets a forecast; one whose lines were all
-    # booked later has no known history and gets all-zero features.
+    # booked later, or long ago, has no history in the windows: its totals are
+    # zero and its last demand lies at least the longest window back.
+    idle = {"recency": float(max(FEATURE_WINDOWS))}
     parts = dated.select("part_id").distinct()
     at_cutoff = parts.join(table.where(F.col("origin") == date_lit(cutoff)), "part_id", "left").select(
-        "part_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FEATURE_COLUMNS]
+        "part_id", *[F.coalesce(F.col(c), F.lit(idle.get(c, 0.0))).alias(c) for c in FEATURE_COLUMNS]
     )
     scored = assembler.transform(at_cutoff)
     for h in horizons:

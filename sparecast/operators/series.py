@@ -40,6 +40,8 @@ def known_by(ledger: DataFrame, day: dt.date | None) -> DataFrame:
     """Ledger lines already booked by the end of ``day`` (UTC)."""
     if day is None:
         return ledger
+    if "posted_at" not in ledger.columns or ledger.schema["posted_at"].metadata.get("absent"):
+        raise ValueError("the ledger has no posted_at, so what was booked by a day is not known")
     return ledger.where(F.col("posted_at") < utc_midnight(day + dt.timedelta(days=1)))
 
 

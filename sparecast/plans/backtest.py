@@ -179,8 +179,7 @@ def write_shared_inputs(ledger: DataFrame, configs: Sequence[BacktestConfig], fo
     rows = ledger.where(F.col("process_date").between(date_lit(lo), date_lit(hi)))
     daily = daily_consumption(rows.select("part_id", "process_date", "movement_id", "usage"))
     counts.write.parquet(f"{folder}/type_counts")
-    n_files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    daily.repartitionByRange(n_files, "process_date").sortWithinPartitions("process_date").write.parquet(
+    daily.repartitionByRange("process_date", "part_id").sortWithinPartitions("process_date").write.parquet(
         f"{folder}/daily"
     )
     return SharedInputs(

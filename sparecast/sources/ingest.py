@@ -24,6 +24,7 @@ from sparecast.sources.tables import (
     STORED_FORECAST_ORIGINAL_NAMES,
     STORED_FORECAST_SCHEMA,
     nan_to_null,
+    with_library_names,
 )
 
 
@@ -38,11 +39,7 @@ def conform(
     optional: Sequence[str] = (),
 ) -> DataFrame:
     """Rename, check and cast ``source`` to ``schema``; raise on any mismatch."""
-    present = set(source.columns)
-    renamed = source
-    for old, new in original_names.items():
-        if old in present and new not in present:
-            renamed = renamed.withColumnRenamed(old, new)
+    renamed = with_library_names(source, original_names)
     columns = set(renamed.columns)
     missing = [f.name for f in schema.fields if f.name not in columns and f.name not in optional]
     if missing:
@@ -55,7 +52,11 @@ def conform(
             continue
         raw = F.col(f.name)
         cast = raw.try_cast(f.dataType)
-        checks.append(F.count(F.when(raw.isNotNull() & cast.isNull(), F.lit(1))).alias(f.name))
+        lost = raw.isNotNull() & cast.isNull()
+        given = renamed.schema[f.name].dataType
+        if not isinstance(given, T.StringType):  # a number or time must come back unchanged
+            lost |= ~cast.try_cast(given).eqNullSafe(raw)
+        checks.append(F.count(F.when(lost, F.lit(1))).alias(f.name))
         if isinstance(f.dataType, T.DoubleType):
             cast = nan_to_null(cast)
         casts.append(cast.alias(f.name))
@@ -79,8 +80,7 @@ def write_table(
     a narrow range and later filters on them skip the rest.
     """
     if cluster_by:
-        n_files = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n_files, *cluster_by).sortWithinPartitions(*cluster_by)
+        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     df.write.mode(mode).parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
@@ -90,12 +90,12 @@ def ingest_ledger(
 ) -> DataFrame:
     """Check, type and write a stock-movement ledger.
 
-    By default the ledger is clustered by business day (then part, which
-    splits a very busy day over several files), because every backtest reads
+    By default the ledger is clustered by business day (then part and movement,
+    which split a very busy day over several files), because every backtest reads
     it through date windows.
     """
     conformed = conform(source, LEDGER_SCHEMA, LEDGER_ORIGINAL_NAMES, optional=("posted_at",))
-    return write_table(conformed, target, mode, cluster_by=("process_date", "part_id") if cluster else ())
+    return write_table(conformed, target, mode, cluster_by=("process_date", "part_id", "movement_id") if cluster else ())
 
 
 def ingest_stored_forecasts(source: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:

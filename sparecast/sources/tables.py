@@ -76,6 +76,10 @@ STORED_FORECAST_ORIGINAL_NAMES = {
 }
 
 
+ABSENT = {"absent": True}
+"""Metadata of a column that the source does not have."""
+
+
 def nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast(T.DoubleType())).otherwise(c)
 
@@ -96,22 +100,26 @@ def table_path(base: str, name: str) -> str:
 
 
 def with_library_names(df: DataFrame, original_names: dict[str, str]) -> DataFrame:
-    """Rename original column names to this library's names where present."""
+    """Rename original column names, in upper or lower case, to this library's names where present."""
+    present = {c.upper(): c for c in df.columns}
     for old, new in original_names.items():
-        if old in df.columns and new not in df.columns:
-            df = df.withColumnRenamed(old, new)
+        if old in present and new not in df.columns:
+            df = df.withColumnRenamed(present[old], new)
     return df
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The movement ledger, typed; original column names are accepted.
 
-    A ledger without ``posted_at`` reads it as NULL.
+    A ledger without ``posted_at`` reads it as NULL, marked as absent so that what
+    needs booking times fails instead of finding nothing.
     """
     df = with_library_names(spark.read.parquet(path), LEDGER_ORIGINAL_NAMES)
-    if "posted_at" not in df.columns:
-        df = df.withColumn("posted_at", F.lit(None).cast(T.TimestampType()))
-    return project(df, LEDGER_SCHEMA)
+    if "posted_at" in df.columns:
+        return project(df, LEDGER_SCHEMA)
+    posted_at = F.lit(None).cast(T.TimestampType())
+    df = project(df.withColumn("posted_at", posted_at), LEDGER_SCHEMA)
+    return df.withColumn("posted_at", posted_at.alias("posted_at", metadata=ABSENT))
 
 
 def read_stored_forecasts(spark: SparkSession, path: str) -> DataFrame:
