@@ -61,7 +61,7 @@ def step_horizon_totals(
     def total(h: int) -> Column:
         s = F.sum(F.when(F.col("step") <= F.lit(h), F.col("forecast")))
         s = F.coalesce(s, F.lit(0.0))
-        return (round_half_even(s) if rounded else s).alias(f"{prefix}_{h}d")
+        return (round_half_even(F.round(s, 6)) if rounded else s).alias(f"{prefix}_{h}d")
 
     return forecast.groupBy("part_id").agg(*[total(h) for h in horizons])
 
