@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -45,6 +46,7 @@ ENDS_BEFORE = {
 }
 _HEADINGS = re.compile("h[1-6]")
 _NAME = re.compile(r"[a-z]{2,}")
+_TAG_START = re.compile("<[A-Za-z/!?]")
 
 
 @dataclass
@@ -66,11 +68,20 @@ class PageTree(HTMLParser):
         self.nodes = [Node("page", -1)]
         self.runs: list[tuple[int, list[str]]] = []
         self.open = [0]
+        self.open_tags = Counter(["page"])
         self.silent: list[str] = []
         self.links = 0
-        self.feed(html)
+        # A tag that the page's end cuts off is no text.
+        last = html.rfind(">") + 1
+        self.feed(html[:last] + _TAG_START.split(html[last:], maxsplit=1)[0])
         self.close()
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Sections such as ``<![if !IE]>`` are comments, whatever stands in them."""
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.silent or tag in NO_TEXT:
             if tag not in VOID:
@@ -85,6 +96,7 @@ class PageTree(HTMLParser):
             names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
             self.nodes.append(Node(tag, self.open[-1], sorted(set(_NAME.findall(names))), dict(attrs).get("data-main")))
             self.open.append(len(self.nodes) - 1)
+            self.open_tags[tag] += 1
             self.links = 0
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -107,9 +119,12 @@ class PageTree(HTMLParser):
 
     def _end(self, tags: Sequence[str], inside: Sequence[str]) -> None:
         """End the innermost open element of ``tags``, with all in it, but nothing beyond ``inside``."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.nodes[self.open[depth]].tag
             if tag in tags:
+                self.open_tags.subtract(self.nodes[node].tag for node in self.open[depth:])
                 del self.open[depth:]
                 self.links = 0
                 return

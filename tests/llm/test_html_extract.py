@@ -39,3 +39,13 @@ def test_deep_pages():
     """Elements nested far deeper than any real page are no error."""
     assert TEXT in default_model().main_text("<article>" + "<div>" * 5 + f"<p>{TEXT}</p>")
     assert isinstance(default_model().main_text("<article>" + "<div>" * 5000 + f"<p>{TEXT}</p>"), str)
+
+
+def test_broken_markup():
+    """Markup that browsers accept is no error, and a page of unfinished tags takes no longer than others."""
+    article = f"<article><p>{TEXT}</p></article>"
+    for odd in ("<![if !IE]>", "<![%]", "<![a[b]]>", "<!x", "<?x", "<a <a <a", "<!-- never closed"):
+        assert TEXT in default_model().main_text(article + odd)
+    assert default_model().main_text(f"<article><![%]><p>{TEXT}</p></article>") == TEXT
+    for many in ("<a ", "<!--", "<div>", "<li>"):
+        assert isinstance(default_model().main_text(many * 20_000), str)
