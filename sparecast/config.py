@@ -87,11 +87,3 @@ def load_config(configs: DataFrame, config_id: int) -> BacktestConfig:
     if len(rows) != 1:
         raise KeyError(f"expected one backtest config with id {config_id}, found {len(rows)}")
     return _row_to_config(rows[0])
-
-
-def load_all_configs(configs: DataFrame, max_rows: int = 10_000) -> list[BacktestConfig]:
-    """Read every settings row; the settings table is a small parameter table."""
-    rows = configs.orderBy("config_id").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} backtest configs; run them in slices")
-    return [_row_to_config(r) for r in rows]

@@ -14,7 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparecast.config import BacktestConfig, load_all_configs, load_config
+from sparecast.config import BacktestConfig, load_config
 from sparecast.operators import approx
 from sparecast.operators import cohort as co
 from sparecast.operators import forecast as fc
@@ -327,9 +327,7 @@ def custom_model_backtest(spark: SparkSession, base: str, model: fc.Model | None
 def rolling_origin_backtest(spark: SparkSession, base: str) -> DataFrame:
     """Backtest of every valid config; invalid configs are skipped."""
     t = Tables(spark, base)
-    return bt.rolling_origin_backtest(
-        t.ledger, t.stored, load_all_configs(t.configs), work_dir(spark, "rolling_origin_backtest")
-    )
+    return bt.rolling_origin_backtest(t.ledger, t.stored, t.configs, work_dir(spark, "rolling_origin_backtest"))
 
 
 def model_tournament(spark: SparkSession, base: str) -> DataFrame:

@@ -10,21 +10,22 @@ Pinning orders, it never admits an ineligible part.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.config import BacktestConfig
 from sparecast.functions.expressions import seeded_key
 
 BROADCAST_COHORT_LIMIT = 100_000
-"""A capped cohort of at most this many parts is selected by Spark's top-k (each
-task keeps that many rows, one task merges them) and broadcast to the ledger
-scan; larger caps use a distributed selection and a shuffle join."""
+"""A cohort capped at this many parts or fewer is broadcast to the ledger scan."""
 
-HASH_BUCKET_DIGITS = 4
-"""Hex digits of the seeded order key used to bucket parts for large caps."""
+KEY_DIGITS = 4
+"""Leading hex digits of the order key that parts are counted by when a cap is applied."""
+
+ANY_TYPE = "any"
+"""Stands for all part types together in counts that several configs share."""
 
 
 def qualifies(part_type: int | None) -> Column:
@@ -48,6 +49,26 @@ def pin_flag(pinned: Iterable[str]) -> Column:
     return F.col("part_id").isin(pins) if pins else F.lit(False)
 
 
+def first_parts(eligible: DataFrame, cap: Column, pinned: Column, seed: int | Column, keys: Sequence[str] = ()) -> DataFrame:
+    """The first ``cap`` parts of each ``keys``: pinned parts, then the seeded order; all where ``cap`` is NULL.
+
+    No task sees a whole cohort.  Parts are counted by the first digits of their
+    order key, at most 2 * 16^``KEY_DIGITS`` groups, and a running total of those
+    counts tells how many parts come before each group.  A part's place within its
+    group then gives its place in the whole.
+    """
+    order = seeded_key(seed, "part_id")
+    group = F.concat(F.when(pinned, "0").otherwise("1"), F.substring(order, 1, KEY_DIGITS))
+    placed = eligible.select("*", cap.alias("_cap"), order.alias("_key"), group.alias("_group"))
+    within = Window.partitionBy(*keys, "_group").orderBy("_key", "part_id")
+    earlier = Window.partitionBy(*keys).orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(*keys, "_group").agg(F.count(F.lit(1)).alias("_size"))
+    before = sizes.select(*keys, "_group", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    ranked = placed.withColumn("_place", F.row_number().over(within)).join(before, [*keys, "_group"])
+    kept = ranked.where(F.col("_cap").isNull() | (F.col("_before") + F.col("_place") <= F.col("_cap")))
+    return kept.select(*eligible.columns)
+
+
 def cohort_from_counts(
     counts: DataFrame,
     *,
@@ -55,55 +76,27 @@ def cohort_from_counts(
     num_records: int | None = None,
     pinned: Iterable[str] = (),
     seed: int = 0,
-    top_k_limit: int = BROADCAST_COHORT_LIMIT,
 ) -> DataFrame:
     """Apply threshold, priority order and cap to per-part counts."""
-    eligible = counts.where(F.col("n_movements") >= F.lit(min_movements)).select(
-        "part_id", "n_movements"
-    )
+    eligible = counts.where(F.col("n_movements") >= F.lit(min_movements)).select("part_id", "n_movements")
     if num_records is None:
         return eligible
-    keyed = eligible.select(
-        "part_id",
-        "n_movements",
-        pin_flag(pinned).alias("_pinned"),
-        seeded_key(seed, "part_id").alias("_key"),
-    )
-    if num_records <= top_k_limit:
-        kept = keyed.orderBy(F.col("_pinned").desc(), "_key", "part_id").limit(num_records)
-        return F.broadcast(kept.select("part_id", "n_movements"))
-    return _large_cohort(keyed, num_records)
+    kept = first_parts(eligible, F.lit(num_records), pin_flag(pinned), seed)
+    return F.broadcast(kept) if num_records <= BROADCAST_COHORT_LIMIT else kept
 
 
-def _large_cohort(keyed: DataFrame, num_records: int) -> DataFrame:
-    """Exact first ``num_records`` parts without a single merging task.
+def cohorts_by_config(type_counts: DataFrame, configs: DataFrame) -> DataFrame:
+    """The cohort of every config: ``part_id, n_movements`` and the columns of ``configs``.
 
-    Pinned parts (a short parameter list) come first.  The rest follow the
-    seeded MD5 key, which is uniform, so counting parts per value of its
-    first hex digits (a histogram of at most 16^4 rows) finds the bucket in
-    which the cap falls: every part in a lower bucket is kept by a filter,
-    and only that one bucket is ordered and cut.
+    ``type_counts`` holds qualifying rows ``n`` per part and part type.
     """
-    pinned = keyed.where(F.col("_pinned"))
-    n_pinned = pinned.count()
-    if n_pinned >= num_records:
-        kept = pinned.orderBy("_key", "part_id").limit(num_records)
-        return kept.select("part_id", "n_movements")
-    need = num_records - n_pinned
-    rest = keyed.where(~F.col("_pinned"))
-    bucket = F.substring("_key", 1, HASH_BUCKET_DIGITS)
-    counts = rest.groupBy(bucket.alias("bucket")).count().orderBy("bucket").collect()
-    below, cut, take = 0, None, 0
-    for row in counts:
-        if below + row["count"] >= need:
-            cut, take = row["bucket"], need - below
-            break
-        below += row["count"]
-    if cut is None:
-        return keyed.select("part_id", "n_movements")
-    inside = rest.where(bucket < F.lit(cut))
-    boundary = rest.where(bucket == F.lit(cut)).orderBy("_key", "part_id").limit(take)
-    return pinned.unionByName(inside).unionByName(boundary).select("part_id", "n_movements")
+    types = F.array(F.col("part_type").cast("string"), F.lit(ANY_TYPE))
+    per_type = type_counts.select("part_id", "n", F.explode(types).alias("_type"))
+    counts = per_type.groupBy("part_id", "_type").agg(F.sum("n").cast("long").alias("n_movements"))
+    rules = configs.withColumn("_type", F.coalesce(F.col("part_type").cast("string"), F.lit(ANY_TYPE)))
+    eligible = counts.join(rules, "_type").where(F.col("n_movements") >= F.col("min_movements")).drop("_type")
+    pinned = F.coalesce(F.array_contains("pinned", F.col("part_id")), F.lit(False))
+    return first_parts(eligible, F.col("num_records"), pinned, F.col("seed"), ["config_id"])
 
 
 def select_parts(

@@ -165,14 +165,18 @@ def late_posting_report(ledger: DataFrame, cutoff: dt.date) -> DataFrame:
     )
 
 
+def config_problem(horizons: Sequence[int] = HORIZONS) -> Column:
+    """Why a row of backtest settings is unusable, or NULL when it is valid."""
+    holdout_days = F.datediff("date_pred", "date_end")
+    reversed_history = F.when(F.col("date_min") > F.col("date_end"), F.lit("history_reversed"))
+    return reversed_history.when(holdout_days < F.lit(max(horizons)), F.lit("holdout_short"))
+
+
 def config_validation(configs: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """History length, holdout length and validity of every backtest config."""
     history_days = F.datediff("date_end", "date_min") + F.lit(1)
     holdout_days = F.datediff("date_pred", "date_end")
-    reason = (
-        F.when(F.col("date_min") > F.col("date_end"), F.lit("history_reversed"))
-        .when(holdout_days < F.lit(max(horizons)), F.lit("holdout_short"))
-    )
+    reason = config_problem(horizons)
     return configs.select(
         "config_id",
         history_days.cast("int").alias("history_days"),

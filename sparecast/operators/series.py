@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.functions.expressions import date_lit, utc_midnight
@@ -96,39 +96,38 @@ def daily_holdout(
     return rolled_up_for(rows, parts, parts_bounded=parts_bounded)
 
 
-def calendar_grid(parts: DataFrame, date_min: dt.date, date_end: dt.date) -> DataFrame:
-    """One row per part and day of ``[date_min, date_end]``, generated in place.
-
-    The days are produced per part row by ``explode(sequence(...))`` on the
-    executors, so no calendar table is joined or broadcast.
-    """
-    if date_min > date_end:
-        raise ValueError(f"date range runs backwards: {date_min} > {date_end}")
-    return parts.select(
-        "part_id",
-        F.explode(F.sequence(date_lit(date_min), date_lit(date_end))).alias("process_date"),
-    )
-
-
 def fill_daily_gaps(
     daily: DataFrame,
     date_min: dt.date,
     date_end: dt.date,
     parts: DataFrame | None = None,
 ) -> DataFrame:
-    """Gap-free daily series: every part crossed with every day, 0 where idle.
+    """Gap-free daily series: every part on every day of ``[date_min, date_end]``, 0 where idle.
 
     By default the parts are those present in ``daily``; pass ``parts`` to pad
     a fixed set (such as a whole cohort) instead.
+
+    Each row of ``daily`` also gives the idle days before it, and a part's last
+    row those after it.  So only the rows that exist are shuffled; the other
+    days are made where they are returned.
     """
-    if parts is None:
-        parts = daily.select("part_id").distinct()
-    else:
-        parts = parts.select("part_id")
-    grid = calendar_grid(parts, date_min, date_end)
-    in_range = daily.where(
-        F.col("process_date").between(date_lit(date_min), date_lit(date_end))
-    ).select("part_id", "process_date", "consumption")
-    return grid.join(in_range, ["part_id", "process_date"], "left").select(
-        "part_id", "process_date", F.coalesce(F.col("consumption"), F.lit(0.0)).alias("consumption")
+    if date_min > date_end:
+        raise ValueError(f"date range runs backwards: {date_min} > {date_end}")
+    if parts is not None:
+        daily = parts.select("part_id").join(daily, "part_id", "left")
+    first, last = date_lit(date_min), date_lit(date_end)
+    # Outside the range, or for an idle part, a row only says that the part exists.
+    day = F.when(F.col("process_date").between(first, last), F.col("process_date"))
+    rows = daily.select("part_id", day.alias("day"), "consumption")
+    by_day = Window.partitionBy("part_id").orderBy("day")
+    rows = rows.select(
+        "*", F.lag("day").over(by_day).alias("previous"), F.lead(F.lit(True)).over(by_day).isNull().alias("is_last")
+    )
+    start = F.least(F.coalesce(F.date_add("previous", 1), first), "day")
+    start = F.when(F.col("day").isNull(), first).otherwise(start)
+    end = F.when(F.col("is_last"), last).otherwise(F.col("day"))
+    return rows.select("*", F.explode(F.sequence(start, end)).alias("process_date")).select(
+        "part_id",
+        "process_date",
+        F.coalesce(F.when(F.col("process_date") == F.col("day"), F.col("consumption")), F.lit(0.0)).alias("consumption"),
     )

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from sparecast.config import FORECAST_STEPS, HORIZONS, BacktestConfig
 from sparecast.functions.expressions import date_lit, round_half_even, seeded_int
 from sparecast.operators import forecast as fc
-from sparecast.operators.cohort import cohort_from_counts, cohort_is_bounded, qualifies, select_parts_for
+from sparecast.operators.cohort import cohort_is_bounded, cohorts_by_config, qualifies, select_parts_for
 from sparecast.operators.horizons import horizon_actuals, step_horizon_totals
+from sparecast.operators.quality import config_problem
 from sparecast.operators.scoring import (
     compare_forecasts,
     r2_by_model,
@@ -85,25 +86,17 @@ def run_backtest(
     *,
     model: fc.Model | None = None,
     nulls: str = "fail",
-    shared: "SharedInputs | None" = None,
 ) -> Backtest:
     """Plan a backtest; the config is checked before any ledger work.
 
     ``model`` is a per-part forecasting model; by default the seeded random
     candidate is used.  ``nulls`` is the scoring policy for NULL values.
-    ``shared`` supplies precomputed counts and daily roll-ups that several
-    backtests over the same ledger can read instead of the ledger.
     """
     cfg.validate()
-    if shared is None:
-        cohort = select_parts_for(ledger, cfg)
-        bounded = cohort_is_bounded(cfg)
-        history = daily_history(ledger, cohort, cfg.date_min, cfg.date_end, parts_bounded=bounded)
-        holdout = daily_holdout(ledger, cohort, cfg.date_end, cfg.date_pred, parts_bounded=bounded)
-    else:
-        cohort = shared.cohort(cfg)
-        history = shared.daily_between(cfg.date_min, cfg.date_end, cohort, include_start=True)
-        holdout = shared.daily_between(cfg.date_end, cfg.date_pred, cohort, include_start=False)
+    cohort = select_parts_for(ledger, cfg)
+    bounded = cohort_is_bounded(cfg)
+    history = daily_history(ledger, cohort, cfg.date_min, cfg.date_end, parts_bounded=bounded)
+    holdout = daily_holdout(ledger, cohort, cfg.date_end, cfg.date_pred, parts_bounded=bounded)
     with_history = history.select("part_id").distinct()
     if model is None:
         candidate = candidate_horizons(with_history, cfg.seed, cfg.horizons)
@@ -133,35 +126,15 @@ class SharedInputs:
 
     ``type_counts`` holds qualifying rows per (part, part type); any cohort
     rule is a sum over it.  ``daily`` is the daily roll-up of every part over
-    the union of the backtests' windows.  Both are far smaller than the
-    ledger, and reading them with a date or type filter touches only the
-    needed files.
+    the union of the backtests' windows.  Both are far smaller than the ledger.
     """
 
     type_counts: DataFrame
     daily: DataFrame
 
-    def cohort(self, cfg: BacktestConfig) -> DataFrame:
-        counts = self.type_counts
-        if cfg.part_type is not None:
-            counts = counts.where(F.col("part_type") == F.lit(cfg.part_type))
-        per_part = counts.groupBy("part_id").agg(F.sum("n").cast("long").alias("n_movements"))
-        return cohort_from_counts(
-            per_part,
-            min_movements=cfg.min_movements,
-            num_records=cfg.num_records,
-            pinned=cfg.pinned,
-            seed=cfg.seed,
-        )
-
-    def daily_between(self, lo: dt.date, hi: dt.date, cohort: DataFrame, *, include_start: bool) -> DataFrame:
-        start = F.col("process_date") >= date_lit(lo) if include_start else F.col("process_date") > date_lit(lo)
-        rows = self.daily.where(start & (F.col("process_date") <= date_lit(hi)))
-        return restrict_to_parts(rows, cohort).select("part_id", "process_date", "consumption")
-
 
-def write_shared_inputs(ledger: DataFrame, configs: Sequence[BacktestConfig], folder: str) -> SharedInputs:
-    """Compute and write the summaries that ``configs`` need, under ``folder``.
+def write_shared_inputs(ledger: DataFrame, date_min: dt.date, date_pred: dt.date, folder: str) -> SharedInputs:
+    """Compute and write the summaries for backtests within ``[date_min, date_pred]``, under ``folder``.
 
     The daily table is range-partitioned and sorted by business day, so each
     file and row group covers a short date range and a backtest's window
@@ -169,14 +142,12 @@ def write_shared_inputs(ledger: DataFrame, configs: Sequence[BacktestConfig], fo
     later failures re-read these files instead of recomputing the ledger.
     """
     spark = ledger.sparkSession
-    lo = min(c.date_min for c in configs)
-    hi = max(c.date_pred for c in configs)
     counts = (
         ledger.where(qualifies(None) & F.col("part_id").isNotNull())
         .groupBy("part_id", "part_type")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    rows = ledger.where(F.col("process_date").between(date_lit(lo), date_lit(hi)))
+    rows = ledger.where(F.col("process_date").between(date_lit(date_min), date_lit(date_pred)))
     daily = daily_consumption(rows.select("part_id", "process_date", "movement_id", "usage"))
     counts.write.parquet(f"{folder}/type_counts")
     daily.repartitionByRange("process_date", "part_id").sortWithinPartitions("process_date").write.parquet(
@@ -188,53 +159,26 @@ def write_shared_inputs(ledger: DataFrame, configs: Sequence[BacktestConfig], fo
     )
 
 
-def config_table(spark, configs: Sequence[BacktestConfig]) -> DataFrame:
-    """Timeline and seed of each config as a small frame built in the JVM."""
-    rows = [
-        F.struct(
-            F.lit(c.config_id).cast("long").alias("config_id"),
-            date_lit(c.date_min).alias("date_min"),
-            date_lit(c.date_end).alias("date_end"),
-            date_lit(c.date_pred).alias("date_pred"),
-            F.lit(str(c.seed)).alias("seed"),
-        )
-        for c in configs
-    ]
-    return spark.range(1).select(F.explode(F.array(*rows)).alias("c")).select("c.*")
-
-
 def rolling_origin_backtest(
-    ledger: DataFrame, stored: DataFrame, configs: Sequence[BacktestConfig], scratch: str
+    ledger: DataFrame, stored: DataFrame, configs: DataFrame, scratch: str, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """Scores and verdict of every valid config, one row per (config, model).
 
     Invalid configs are skipped.  Rows with a NULL actual or forecast are
     left out of that model's score.  The ledger is scanned twice in all
-    (counts and daily roll-up, written under ``scratch``).  Each config's
-    cohort is its own top-k; after that every step runs once for all
-    configs, keyed by ``config_id``, with the timeline and seed of each row's
-    config joined from a broadcast parameter table (one row per config, at
-    most the number the config loader accepts).
+    (counts and daily roll-up, written under ``scratch``).  Every step runs
+    once for all configs, keyed by ``config_id``, so the plan is the same for
+    any number of them.
     """
-    valid = [c for c in configs if c.problem() is None]
-    if not valid:
+    valid = configs.where(config_problem(horizons).isNull())
+    window = valid.agg(F.min("date_min").alias("lo"), F.max("date_pred").alias("hi")).first()
+    if window["lo"] is None:
         raise ValueError("no valid backtest configuration")
-    spark = ledger.sparkSession
-    shared = write_shared_inputs(ledger, valid, scratch)
-    horizons = valid[0].horizons
-    params = F.broadcast(config_table(spark, valid))
-
-    cohorts = None
-    for cfg in valid:
-        one = shared.cohort(cfg).select(F.lit(cfg.config_id).cast("long").alias("config_id"), "part_id")
-        cohorts = one if cohorts is None else cohorts.unionByName(one)
-
-    lo, hi = min(c.date_min for c in valid), max(c.date_pred for c in valid)
-    rows = (
-        shared.daily.where(F.col("process_date").between(date_lit(lo), date_lit(hi)))
-        .join(cohorts, "part_id")
-        .join(params, "config_id")
+    shared = write_shared_inputs(ledger, window["lo"], window["hi"], scratch)
+    cohorts = cohorts_by_config(shared.type_counts, valid).select(
+        "config_id", "part_id", "date_min", "date_end", "date_pred", "seed"
     )
+    rows = shared.daily.join(cohorts, "part_id")
     d = F.col("process_date")
     history = rows.where(d.between(F.col("date_min"), F.col("date_end")))
     holdout = rows.where((d > F.col("date_end")) & (d <= F.col("date_pred")))
@@ -251,7 +195,7 @@ def rolling_origin_backtest(
             for h in horizons
         ]
     )
-    baseline = cohorts.join(stored.select("part_id", *[f"baseline_{h}d" for h in horizons]), "part_id")
+    baseline = cohorts.select(*keys).join(stored.select("part_id", *[f"baseline_{h}d" for h in horizons]), "part_id")
 
     def scored(forecasts: DataFrame, model: str) -> DataFrame:
         return actuals.join(forecasts, keys).select(
@@ -263,7 +207,7 @@ def rolling_origin_backtest(
 
     score_rows = scored(baseline, "baseline").unionByName(scored(candidate, "candidate"))
     scores = r2_by_model(score_rows, horizons, nulls="drop", keys=("config_id", "model"))
-    names = params.select("config_id", F.explode(F.array(F.lit("baseline"), F.lit("candidate"))).alias("model"))
+    names = valid.select("config_id", F.explode(F.array(F.lit("baseline"), F.lit("candidate"))).alias("model"))
     board = names.join(scores, ["config_id", "model"], "left").select(
         "config_id",
         "model",

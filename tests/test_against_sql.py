@@ -50,13 +50,18 @@ def test_cohort_of_every_config_matches_sql(spark, data_dir, folder, config_id):
     assert_same_rows(got, duck(base, sql))
 
 
-@pytest.mark.parametrize("cap", [1, 3, 40, 150, 10_000])
-def test_large_cap_selection_equals_top_k(spark, data_dir, cap):
-    from sparecast.operators.cohort import cohort_from_counts, qualifying_counts
+@pytest.mark.parametrize("cap", [0, 1, 3, 40, 150, 10_000, 1_000_000])
+def test_caps_keep_the_first_parts(spark, data_dir, cap):
+    """Caps below, at and above the number of eligible parts, against a plain sort."""
+    from pyspark.sql import functions as F
+
+    from sparecast.functions.expressions import seeded_key
+    from sparecast.operators.cohort import cohort_from_counts, pin_flag, qualifying_counts
 
     t = jobs.Tables(spark, os.path.join(data_dir, "sf0.01"))
     counts = qualifying_counts(t.ledger, None)
     pins = ["4711", "1020", "0103585", "no-such-part"]
-    small = cohort_from_counts(counts, min_movements=5, num_records=cap, pinned=pins, seed=7).toPandas()
-    large = cohort_from_counts(counts, min_movements=5, num_records=cap, pinned=pins, seed=7, top_k_limit=0).toPandas()
-    assert_same_rows(large, small)
+    eligible = counts.where("n_movements >= 5").orderBy(F.desc(pin_flag(pins)), seeded_key(7, "part_id")).toPandas()
+    for n in {cap, len(eligible)} if cap == 150 else {cap}:
+        got = cohort_from_counts(counts, min_movements=5, num_records=n, pinned=pins, seed=7).toPandas()
+        assert_same_rows(got, eligible.head(n))

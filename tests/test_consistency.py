@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from frames import assert_same_rows
 from sparecast import jobs
-from sparecast.config import load_all_configs
 from sparecast.operators import forecast as fc
 from sparecast.operators.horizons import step_horizon_totals
 from sparecast.plans import backtest as bt
@@ -20,16 +19,6 @@ def base(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
-def test_shared_inputs_give_the_same_scores(spark, base, scratch):
-    t = jobs.Tables(spark, base)
-    configs = [c for c in load_all_configs(t.configs) if c.problem() is None]
-    shared = bt.write_shared_inputs(t.ledger, configs, scratch)
-    for cfg in configs:
-        direct = bt.run_backtest(t.ledger, t.stored, cfg, nulls="drop").scores.toPandas()
-        reused = bt.run_backtest(t.ledger, t.stored, cfg, nulls="drop", shared=shared).scores.toPandas()
-        assert_same_rows(reused, direct)
-
-
 def test_rolling_origin_skips_invalid_configs(spark, base):
     got = jobs.rolling_origin_backtest(spark, base).toPandas()
     assert set(got.config_id) == {1, 2, 3, 4, 5, 6, 7, 10}
@@ -109,8 +98,9 @@ def test_rolling_origin_equals_one_backtest_per_config(spark, base, scratch):
     from sparecast.operators.scoring import with_winner
 
     t = jobs.Tables(spark, base)
-    configs = [c for c in load_all_configs(t.configs) if c.problem() is None]
-    got = bt.rolling_origin_backtest(t.ledger, t.stored, configs, scratch).toPandas()
+    configs = [t.config(row.config_id) for row in t.configs.select("config_id").collect()]
+    configs = [c for c in configs if c.problem() is None]
+    got = bt.rolling_origin_backtest(t.ledger, t.stored, t.configs, scratch).toPandas()
     parts = []
     for cfg in configs:
         one = with_winner(bt.run_backtest(t.ledger, t.stored, cfg, nulls="drop").scores)
@@ -121,6 +111,23 @@ def test_rolling_origin_equals_one_backtest_per_config(spark, base, scratch):
     assert_same_rows(got, expected)
 
 
+def test_rolling_origin_plan_does_not_grow_with_the_configs(spark, base):
+    from sparecast.operators.cohort import cohorts_by_config
+
+    t = jobs.Tables(spark, base)
+    counts = t.ledger.groupBy("part_id", "part_type").agg(F.count("*").alias("n"))
+
+    def copies(n):
+        copied = t.configs.crossJoin(spark.range(n))
+        return copied.withColumn("config_id", F.col("config_id") * 100 + F.col("id")).drop("id")
+
+    cohorts = [cohorts_by_config(counts, copies(n)) for n in (1, 50)]
+    few, many = (len(c._jdf.queryExecution().analyzed().toString().splitlines()) for c in cohorts)
+    assert many == few
+    few, many = (c.groupBy("config_id").count().toPandas() for c in cohorts)
+    assert len(many) == 50 * len(few) and many["count"].sum() == 50 * few["count"].sum()
+
+
 def test_tournament_with_learned_keeps_the_other_rows(spark, base):
     plain = jobs.model_tournament(spark, base).toPandas().set_index("model")
     board = jobs.model_tournament_with_learned(spark, base).toPandas().set_index("model")

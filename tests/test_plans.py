@@ -19,11 +19,26 @@ def test_history_pushes_dates_and_prunes_columns(spark, data_dir):
     assert "ReadSchema: struct<part_id:string,process_date:date,movement_id:string,usage:double>" in plan
 
 
-def test_capped_cohort_is_a_broadcast_top_k(spark, data_dir):
+def test_capped_cohort_is_broadcast_to_the_scan(spark, data_dir):
     plan = plan_text(jobs.daily_history(spark, os.path.join(data_dir, "sf0.01")))
-    assert "TakeOrderedAndProject" in plan
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
-    assert "SortMergeJoin" not in plan
+    assert re.search(r"BroadcastHashJoin \[?LeftSemi|BroadcastHashJoin LeftSemi", plan)
+
+
+def test_gap_filling_shuffles_no_generated_days(spark, data_dir):
+    """The days are made after the last exchange, also for a cohort without a cap."""
+    import dataclasses
+
+    from sparecast.operators import cohort as co
+    from sparecast.operators import series as se
+
+    t = jobs.Tables(spark, os.path.join(data_dir, "sf0.01"))
+    cfg = dataclasses.replace(t.config(), num_records=None)
+    cohort = co.select_parts_for(t.ledger, cfg)
+    history = se.daily_history(t.ledger, cohort, cfg.date_min, cfg.date_end, parts_bounded=False)
+    dense = se.fill_daily_gaps(history, cfg.date_min, cfg.date_end, parts=cohort)
+    plan = dense._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")  # the tree is printed from its root
+    assert plan.count("Generate explode") == 1
 
 
 def test_builtin_jobs_have_no_python_nodes(spark, data_dir):
