@@ -53,9 +53,16 @@ ASSIGN = SecretRule(
 #: A run of fewer characters fails as a whole, so the least lengths stand in the patterns.
 ACCESS = SecretRule("access", r"AKIA[A-Z0-9]{16,}")
 HEX = SecretRule("hex", r"[0-9a-f]{24,}")
+#: From the BEGIN line to the END line, over header lines and escaped line breaks.  A key without an END line goes
+#: on over its headers as long as base64 or line breaks follow.  Possessive loops need no stack for long keys.
+PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z0-9]{1,16} ){0,3}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z0-9 ]{0,50}PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info|Version|Comment|MessageID|Hash|Charset): [^\r\n\\]*+)*+[A-Za-z0-9+/=\s\\]*+)"
+)
 #: Credentials with a published fixed form.
 KNOWN_FORMS = (
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]{1,16} ){0,3}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,50}PRIVATE KEY-----)?"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     SecretRule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("chat", r"xox[abeoprs]-[A-Za-z0-9-]{10,}"),
