@@ -1,5 +1,10 @@
 """Pack documents into training sequences next to related ones.
 
+The documents are first counted: in how many does each token id occur?  Each document
+is then placed by its heaviest terms under BM25 with these counts, and a range shuffle
+in that order brings documents with the same heaviest term together.  If they are many,
+the next terms decide, and copies are dealt out by row, so no term is a hot key.
+
 Every task packs the documents of its partition, shard by shard.  A shard has a
 BM25 inverted index over the token ids of its documents.  A seed document opens a
 sequence; the index returns the unused documents nearest to it, and these fill the
@@ -8,8 +13,8 @@ seed, so every sequence is full.  What is left at the end of a partition is less
 than one sequence and is cut into sequences whose lengths are powers of two, which
 need no padding.
 
-No document moves between tasks, and a task holds one shard, so memory is bounded by
-``SHARD_TOKENS`` and the longest document.  A null text is an empty one.
+A task holds one shard, so memory is bounded by ``SHARD_TOKENS`` and the longest
+document; the counts are bounded by the vocabulary.  A null text is an empty one.
 """
 
 from __future__ import annotations
@@ -24,22 +29,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparecast.llm.storage import stored
 from sparecast.llm.tokens import word_tokenizer
 
 SEQUENCE = 4096
 END_OF_TEXT = 2
 SHARD_TOKENS = 4_000_000
-#: Terms of a seed that are looked up: those with the highest weights.
-QUERY_TERMS = 24
+#: Terms that place a document among the others.
+PLACE_TERMS = 3
+#: A term is common if one document in so many has it.
+COMMON = 16
 K1, B = 1.2, 0.75
 
+TOKEN_SCHEMA = "row long, tokens long, ids binary"
 PIECE_SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+class TermWeights:
+    """BM25 weights of terms; ``found`` has the number of documents with each term."""
+
+    def __init__(self, found: np.ndarray, docs: int, mean_length: float):
+        # A term of every document tells nothing.
+        self.idf = np.where(found < docs, np.log1p((docs - found + 0.5) / (found + 0.5)), 0).astype(np.float32)
+        self.shared = found > 1
+        self.mean_length = max(mean_length, 1)
+
+    @classmethod
+    def of(cls, docs: Sequence[np.ndarray]) -> TermWeights:
+        found = np.bincount(np.concatenate([np.unique(ids) for ids in docs]))
+        return cls(found, len(docs), sum(map(len, docs)) / len(docs))
+
+    def weigh(self, terms: np.ndarray, counts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        norm = K1 * (1 - B + B * length / self.mean_length)
+        return (self.idf[terms] * counts * (K1 + 1) / (counts + norm)).astype(np.float32)
+
+    def place(self, ids: np.ndarray, most: int = PLACE_TERMS) -> list[int]:
+        """The heaviest terms that other documents have too, the heaviest first."""
+        terms, counts = np.unique(ids, return_counts=True)
+        weights = self.weigh(terms, counts, len(ids)) * self.shared[terms]
+        best = np.lexsort((terms, -weights))[:most]
+        return terms[best[weights[best] > 0]].tolist()
+
+
 class Bm25Index:
     """Inverted index over documents given as arrays of token ids."""
 
-    def __init__(self, docs: Sequence[np.ndarray]):
+    def __init__(self, docs: Sequence[np.ndarray], weights: TermWeights | None = None):
         found = [np.unique(ids, return_counts=True) for ids in docs]
         sizes = [len(terms) for terms, _ in found]
         terms = np.concatenate([t for t, _ in found])
@@ -49,33 +84,38 @@ class Bm25Index:
         order = np.argsort(terms, kind="stable")
         self.terms, first = np.unique(terms[order], return_index=True)
         self.bounds = np.append(first, len(terms))
-        matching = np.diff(self.bounds)
-        idf = np.log1p((len(docs) - matching + 0.5) / (matching + 0.5)).astype(np.float32)
-        norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
         place = np.searchsorted(self.terms, terms)
-        weights = idf[place] * counts * (K1 + 1) / (counts + norm[owners])
-        self.docs, self.weights = owners[order], weights[order]
-        self.of_doc = [(place[a:b], weights[a:b]) for a, b in zip(np.cumsum([0, *sizes]), np.cumsum(sizes))]
+        self.docs = owners[order]
+        self.weights = (weights or TermWeights.of(docs)).weigh(terms, counts, lengths[owners])[order]
+        self.of_doc = np.split(place, np.cumsum(sizes)[:-1])
         self.unused = np.ones(len(docs), bool)
+        # Terms of many documents have a weight for every document, which is faster to add up.
+        common = np.flatnonzero(np.diff(self.bounds) * COMMON > len(docs))
+        self.row = np.full(len(self.terms), -1)
+        self.row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(docs)), np.float32)
+        for row, term in enumerate(common):
+            at = slice(self.bounds[term], self.bounds[term + 1])
+            self.common[row, self.docs[at]] = self.weights[at]
 
     def neighbours(self, doc: int, most: int = 16) -> list[int]:
         """Unused documents that share terms with ``doc``, the most similar first."""
-        terms, weights = self.of_doc[doc]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(weights, -QUERY_TERMS)[-QUERY_TERMS:]]
-        scores = np.zeros(len(self.unused), np.float32)
-        for term in terms:
-            at = slice(self.bounds[term], self.bounds[term + 1])
-            scores[self.docs[at]] += self.weights[at]
+        terms = self.of_doc[doc]
+        rows = self.row[terms]
+        has = np.zeros(len(self.common), np.float32)
+        has[rows[rows >= 0]] = 1
+        scores = has @ self.common
+        for start, end in zip(self.bounds[terms[rows < 0]].tolist(), self.bounds[terms[rows < 0] + 1].tolist()):
+            scores[self.docs[start:end]] += self.weights[start:end]
         scores *= self.unused
         best = np.argpartition(scores, -most)[-most:] if len(scores) > most else np.arange(len(scores))
         best = best[np.lexsort((best, -scores[best]))]
         return [int(d) for d in best if scores[d] > 0]
 
 
-def related_order(docs: Sequence[np.ndarray], sequence: int = SEQUENCE, filled: int = 0) -> Iterator[int]:
+def related_order(docs: Sequence[np.ndarray], sequence: int = SEQUENCE, filled: int = 0, weights: TermWeights | None = None) -> Iterator[int]:
     """All documents in the order in which they fill sequences; ``filled`` tokens are there already."""
-    index = Bm25Index(docs)
+    index = Bm25Index(docs, weights)
     seeds = iter(range(len(docs)))
     seed, near = None, []
     room = sequence - filled % sequence
@@ -138,6 +178,62 @@ class SequenceWriter:
         self.next_id += 1
 
 
+def _token_ids(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """Ids of each document, which has at least one; they are stored as wide as the tokenizer gives them."""
+    columns = zip(batch.column("ids").to_pylist(), batch.column("tokens").to_pylist())
+    return [np.frombuffer(ids, f"<u{len(ids) // tokens}") for ids, tokens in columns]
+
+
+def encode_documents(rows: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """``doc_id``, a number of the row, and the token ids of ``body`` with ``end_id`` behind them."""
+    schema = T.StructType([rows.schema["doc_id"], *T._parse_datatype_string(TOKEN_SCHEMA)])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_tokenizer(tokenizer)
+        row = TaskContext.get().partitionId() << 36
+        for batch in batches:
+            ids = [np.append(ids, ids.dtype.type(end_id)) for ids in encoder.encode(batch.column("body").to_pylist())]
+            numbers = pa.array(range(row, row + len(ids)), pa.int64())
+            row += len(ids)
+            columns = [batch.column("doc_id"), numbers, pa.array(map(len, ids), pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return rows.mapInArrow(encode, schema)
+
+
+def term_weights(encoded: DataFrame) -> TermWeights:
+    """Weights from the counts over all documents, one number for each term of the vocabulary."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(0, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                more = np.bincount(np.concatenate([np.unique(ids) for ids in _token_ids(batch)]), minlength=len(found))
+                more[: len(found)] += found
+                found = more
+        terms = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(terms, pa.int64()), pa.array(found[terms], pa.int64())], names=["term", "docs"])
+
+    counts = encoded.select("tokens", "ids").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    docs, tokens = encoded.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    terms = counts.column("term").to_numpy()
+    found = np.zeros(terms.max(initial=-1) + 1, np.int64)
+    found[terms] = counts.column("docs").to_numpy()
+    return TermWeights(found, docs, tokens / max(docs, 1))
+
+
+def related_together(encoded: DataFrame, weights: TermWeights) -> DataFrame:
+    """``encoded`` in the order of each document's heaviest terms, over all partitions."""
+    schema = T.StructType([*encoded.schema, T.StructField("place", T.ArrayType(T.IntegerType()))])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.array([weights.place(ids) for ids in _token_ids(batch)], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, places], names=schema.names)
+
+    return encoded.mapInArrow(place, schema).repartitionByRange("place", "row").sortWithinPartitions("place", "row")
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer: str,
@@ -156,10 +252,11 @@ def pack_documents(
     word tokenizer, readable on every executor.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("body"))
+    encoded = stored(encode_documents(rows, tokenizer, end_id), "packing_tokens")
+    weights = term_weights(encoded)
     schema = T.StructType([rows.schema["doc_id"], *T._parse_datatype_string(PIECE_SCHEMA)])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_tokenizer(tokenizer)
         writer = SequenceWriter(TaskContext.get().partitionId() << 36, sequence)
         keys: list = []
         shard: list[np.ndarray] = []
@@ -173,15 +270,15 @@ def pack_documents(
             return pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
         def packed() -> Iterator[tuple]:
-            for doc in related_order(shard, sequence, writer.filled):
+            for doc in related_order(shard, sequence, writer.filled, weights):
                 yield from writer.add(keys[doc], shard[doc])
 
         for batch in batches:
             id_type = batch.column("doc_id").type
-            for key, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("body").to_pylist())):
+            for key, ids in zip(batch.column("doc_id").to_pylist(), _token_ids(batch)):
                 keys.append(key)
-                shard.append(np.append(ids, ids.dtype.type(end_id)))
-                size += len(shard[-1])
+                shard.append(ids)
+                size += len(ids)
                 if size >= shard_tokens:
                     yield table(packed())
                     keys, shard, size = [], [], 0
@@ -190,4 +287,4 @@ def pack_documents(
         if writer.filled:
             yield table(writer.finish())
 
-    return rows.mapInArrow(pack, schema)
+    return related_together(encoded, weights).select("doc_id", "tokens", "ids").mapInArrow(pack, schema)

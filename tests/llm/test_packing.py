@@ -34,3 +34,24 @@ def test_neighbours_share_rare_terms():
     assert index.neighbours(0)[:2] == [2, 3]
     index.unused[2] = False
     assert 2 not in index.neighbours(0) and 4 not in index.neighbours(0)
+
+
+def test_neighbours_are_scored_by_every_term():
+    """Thirty terms that occur once count for more than the heaviest twenty-four."""
+    seed = np.concatenate([np.repeat(np.arange(24), 9), np.arange(24, 60)])
+    docs = [seed, np.arange(24, 60), np.array([0, 1, 2]), *(np.array([100 + n]) for n in range(20))]
+    index = Bm25Index(docs)
+    index.unused[0] = False
+    assert index.neighbours(0)[0] == 1
+
+
+def test_related_documents_meet_from_all_partitions(spark):
+    """Each topic has one document in each of eight partitions, and a shard holds a small part of all."""
+    topics = [f"{a}{b}" for a in ("music", "river", "engine", "doctor") for b in (" piano", " water", " train", " school")]
+    texts = [f"{topic} " * 20 + f"and then there were {n} of them" for n in range(8) for topic in topics]
+    docs = documents(spark, [*texts, "end"]).where("doc_id is not null").repartitionByRange(8, "doc_id")
+    rows = pack_documents(docs, tokenizer_path(PATH), sequence=256, shard_tokens=1000).collect()
+    together = {}
+    for row in rows:
+        together.setdefault(row.sequence_id, set()).add(row.doc_id % len(topics))
+    assert sum(map(len, together.values())) / len(together) < 2.5
