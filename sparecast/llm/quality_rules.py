@@ -1,11 +1,12 @@
 """Quality rules with thresholds that follow each language and source.
 
 Counts of a text are turned into rates.  For every language and source a
-mergeable quantile sketch of each rate gives the usual range, and a document
-fails if a rate lies far above it: more than ``FENCE`` interquartile ranges above
-the upper quartile (``floor`` is the least range and spread of a rate, so that
-groups of near-equal documents do not reject small differences).  Groups with few
-documents use the merged sketches of their language, or of everything.
+mergeable quantile sketch of each rate gives the usual range, from the lowest to the
+highest tenth, and a document fails if a rate lies more than ``FENCE`` such ranges
+above it.  Each rate has a least range, so that groups of near-equal documents do not
+reject small differences.  Fewer symbols or repeats than usual are no fault; words can
+be too short as well as too long, so their length counts in both directions.  Groups
+with few documents use the merged sketches of their language, or of everything.
 
 All of it runs as Spark SQL functions.  The counts are stored once, so texts are
 read once; sketches are combined before the shuffle, so a large group is no hot
@@ -25,17 +26,19 @@ from sparecast.llm.storage import stored
 LEAST_WORDS = 20
 WINDOW = 8
 MOST_REPEATED_PERCENT = 30
-#: Interquartile ranges above the upper quartile, and rows that a group's own thresholds need.
-FENCE = 4.0
+#: Quantiles that bound the usual range, ranges above it that are allowed, and rows that a group's own thresholds need.
+USUAL = (0.1, 0.9)
+FENCE = 2.0
 LEAST_ROWS = 50
 SKETCH_SIZE = 400
 
 #: Rates by name: the expression and the least spread that counts.
 RATES = {
-    "symbols": ("n_symbols / n_words", 0.05),
-    "duplicate_lines": ("n_dup_lines / n_lines", 0.1),
-    "repeated_words": ("n_repeat_words / n_words", 0.1),
-    "word_length": ("word_chars / n_words", 1.0),
+    "symbols": ("n_symbols / n_words", 0.02),
+    "duplicate_lines": ("n_dup_lines / n_lines", 0.05),
+    "repeated_words": ("n_repeat_words / n_words", 0.05),
+    "word_length": ("word_chars / n_words", 0.5),
+    "short_words": ("-word_chars / n_words", 0.5),
 }
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -105,7 +108,7 @@ def thresholds(counts: DataFrame, group: Sequence[str] = ("lang", "source"), lea
     merged = [F.kll_merge_agg_double(r).alias(r) for r in RATES]
 
     def limit(rate: str, sketch: Column) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in USUAL)
         return (high + FENCE * F.greatest(high - low, F.lit(RATES[rate][1]))).alias(rate)
 
     # The limits over everything are a few numbers.

@@ -30,3 +30,23 @@ def test_limits_follow_the_group(spark):
     assert all(rows[n].kept for n in range(120))
     assert rows[120].failed == ["symbols"] and not rows[120].kept and not rows[120].base_failed
     assert rows[None].base_failed and not rows[None].kept
+
+
+def test_each_rate_rejects_by_itself(spark):
+    """Documents that pass the base rules and are unusual in one rate only."""
+
+    def lines(words, order=range(10)):
+        return "\n".join(" ".join(words[4 * n : 4 * n + 4]) for n in order)
+
+    plain = [lines([f"{n:02}x{k:02}" for k in range(40)]) for n in range(60)]
+    words = [f"aax{k:02}" for k in range(80)]
+    bad = {
+        "symbols": lines([w.replace("x", "#") if k < 6 else w for k, w in enumerate(words)]),
+        "duplicate_lines": lines(words, (0, 1, 2, 3, 0, 4, 1, 5, 2, 6)),
+        "repeated_words": " ".join(words[:72] + words[:8]),
+        "word_length": lines([f"{w}yyy" for w in words]),
+        "short_words": lines([w[2:] for w in words]),
+    }
+    rows = qr.judge_quality(documents(spark, [*plain, *bad.values(), "short"]), keep=["doc_id"]).collect()
+    found = {r.doc.doc_id: r.failed for r in rows if r.doc.doc_id is not None and not r.base_failed}
+    assert found == {n: [] for n in range(60)} | {60 + n: [rate] for n, rate in enumerate(bad)}
