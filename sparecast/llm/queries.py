@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparecast.llm import decontamination, html_extract, language_id, license_scan, packing, quality_rules, secret_scan, simhash, token_counts, url_filter
+from sparecast.llm import decontamination, exact_dedup, html_extract, language_id, license_scan, packing, quality_rules, secret_scan, simhash, token_counts, url_filter
 from sparecast.llm.storage import read_table
 from sparecast.llm.tokens import tokenizer_path
 from sparecast.session import work_dir
@@ -125,3 +125,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each web page."""
     pages = html_extract.extract_main_text(read_table(spark, folder, "pages"), keep=["page_id", "url"])
     return pages.select("doc.page_id", "doc.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have the same text but for white space, and which of them stays: the longest original."""
+    groups = exact_dedup.exact_duplicate_groups(read_table(spark, folder, "documents"), keep=["doc_id"], longest=True)
+    return groups.select("doc.doc_id", "keep_id", "group_size", "kept", F.col("sha256").alias("text_sha256"))
