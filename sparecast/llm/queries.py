@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparecast.llm import decontamination, exact_dedup, html_extract, language_id, license_scan, packing, quality_rules, secret_scan, simhash, token_counts, url_filter
-from sparecast.llm.storage import read_table
+from sparecast.llm import decontamination, exact_dedup, html_extract, language_id, license_scan, packing, quality_rules, ranked_search, secret_scan, simhash, token_counts, url_filter, whitening
+from sparecast.llm.storage import read_table, stored
 from sparecast.llm.tokens import tokenizer_path
 from sparecast.session import work_dir
 
@@ -131,3 +131,34 @@ def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents have the same text but for white space, and which of them stays: the longest original."""
     groups = exact_dedup.exact_duplicate_groups(read_table(spark, folder, "documents"), keep=["doc_id"], longest=True)
     return groups.select("doc.doc_id", "keep_id", "group_size", "kept", F.col("sha256").alias("text_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by the terms of whole texts."""
+    found = ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", "doc_id", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The main components of each embedding, uncorrelated and with variance one.
+
+    Entries are taken in whole steps of 1/64, counted from -1,000,000 steps up.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    rows = read_table(spark, folder, "embeddings").where(whitening.usable("embedding")).select("vec_id", steps.alias("steps"))
+    rows = stored(rows, "embedding_steps")
+    model = whitening.fit(rows, "steps")
+    error = whitening.identity_error(model.apply(rows.select("steps"), "steps"))
+    n, sums, explained = (F.lit(v) for v in (model.n, [int(s) for s in model.sums], model.explained.tolist()))
+    squares = F.transform(F.arrays_zip("steps", sums.alias("sum")), lambda e: (n * e["steps"] - e["sum"]) * (n * e["steps"] - e["sum"]))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: total + square)
+    components = model.apply(rows.select("vec_id", deviation.alias("deviation"), "steps"), "steps")
+    return components.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained.cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
