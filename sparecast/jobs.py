@@ -9,6 +9,7 @@ strict standalone cohort rule.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import cached_property
 
@@ -20,6 +21,7 @@ from sparecast.operators import cohort as co
 from sparecast.operators import forecast as fc
 from sparecast.operators import horizons as hz
 from sparecast.operators import learned
+from sparecast.operators import model_choice
 from sparecast.operators import quality as qa
 from sparecast.operators import scoring as sc
 from sparecast.operators import series as se
@@ -32,6 +34,7 @@ from sparecast.sources import tables as tb
 STANDARD_CONFIG = 1
 UNCAPPED_CONFIG = 6
 SCRIPT_CONFIG = 2
+LEDGER_END = dt.date(2023, 12, 31)
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
@@ -472,3 +475,16 @@ def model_tournament_with_learned(spark: SparkSession, base: str) -> DataFrame:
     cfg = t.config()
     learned_totals = learned.learned_global_forecast(t.ledger, cfg.date_end, cfg.horizons)
     return bt.model_tournament(t.ledger, t.stored, cfg, extra={"learned": learned_totals})
+
+
+# --- planning ahead ------------------------------------------------------------------------------
+
+
+def _daily_of_all(t: Tables) -> DataFrame:
+    """Daily consumption of every part over all dates."""
+    return se.rolled_up_for(t.ledger, None)
+
+
+def best_model_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast after the ledger's end by the model that predicted each part best at earlier cutoffs."""
+    return model_choice.best_model_forecast(_daily_of_all(Tables(spark, base)), LEDGER_END)

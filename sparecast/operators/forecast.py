@@ -73,8 +73,8 @@ def forecast_per_part(
 
     ``daily`` may be sparse: within each part's group the series is padded
     with zeros to a gap-free daily index (over ``[date_min, date_end]`` when
-    given).  A model answer that is not exactly ``steps`` values fails the job
-    and names the part; it is never padded or cut.  The model is shipped to
+    given).  A model answer that is not exactly ``steps`` finite numbers fails the
+    job and names the part; it is never padded, cut or filled.  The model is shipped to
     the workers with the task, so it must be picklable and may use only
     modules the workers can import (numpy and pandas always are).
     """
@@ -101,6 +101,9 @@ def forecast_per_part(
             raise ValueError(
                 f"forecast model returned {values.shape[0]} values for part {part!r}; expected {steps}"
             )
+        if not np.isfinite(values).all():
+            step = int(np.flatnonzero(~np.isfinite(values))[0]) + 1
+            raise ValueError(f"forecast model returned no number for part {part!r}, day {step}")
         return pd.DataFrame(
             {"part_id": part, "step": np.arange(1, steps + 1, dtype=np.int32), "forecast": values}
         )

@@ -117,6 +117,16 @@ def test_short_model_output_fails_naming_the_part(spark):
         fc.forecast_per_part(history, short, date_min=CFG.date_min, date_end=CFG.date_end).collect()
 
 
+@pytest.mark.parametrize("value", [None, float("nan"), float("inf"), float("-inf")])
+def test_model_output_that_is_no_number_fails_naming_the_part(spark, value):
+    def broken(history, steps):
+        return [2.0] * 10 + [value if history.name == "B" else 1.0] * (steps - 10)
+
+    history = se.daily_history(edge_ledger(spark), None, CFG.date_min, CFG.date_end)
+    with pytest.raises(Exception, match="no number for part 'B', day 11"):
+        fc.forecast_per_part(history, broken, date_min=CFG.date_min, date_end=CFG.date_end).collect()
+
+
 def test_empty_cohort_gives_empty_frames_and_null_scores(spark):
     cfg = dataclasses.replace(CFG, min_movements=99)
     bt = run_backtest(edge_ledger(spark), edge_stored(spark), cfg, model=quarter_model)
