@@ -25,6 +25,7 @@ from sparecast.operators import model_choice
 from sparecast.operators import quality as qa
 from sparecast.operators import scoring as sc
 from sparecast.operators import series as se
+from sparecast.operators import stock, unusual
 from sparecast.plans import backtest as bt
 from sparecast.plans import leaderboard as lb
 from sparecast.session import work_dir
@@ -488,3 +489,36 @@ def _daily_of_all(t: Tables) -> DataFrame:
 def best_model_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Forecast after the ledger's end by the model that predicted each part best at earlier cutoffs."""
     return model_choice.best_model_forecast(_daily_of_all(Tables(spark, base)), LEDGER_END)
+
+
+def forecast_stock_outcome(spark: SparkSession, base: str) -> DataFrame:
+    """When stock set by each forecast would have run out, what was short and what was left."""
+    t = Tables(spark, base)
+    cfg = t.config()
+    forecasts = lb.forecasts_to_stock(t.stored, t.submissions, cfg.date_end)
+    return stock.stock_outcome(forecasts, se.daily_holdout(t.ledger, None, cfg.date_end, cfg.date_pred), cfg.date_end)
+
+
+# --- how far results can be trusted ---------------------------------------------------------------
+
+
+def _leaderboard(spark: SparkSession, base: str, job: str) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, base)
+    cfg = t.config()
+    return lb.written_leaderboard(t.ledger, t.stored, t.submissions, cfg.date_end, cfg.date_pred, work_dir(spark, job))
+
+
+def leaderboard_sensitivity(spark: SparkSession, base: str) -> DataFrame:
+    """Score and rank of every handed-in model with each part left out in turn."""
+    return lb.leaderboard_sensitivity(*_leaderboard(spark, base, "leaderboard_sensitivity"))
+
+
+def leaderboard_certainty(spark: SparkSession, base: str) -> DataFrame:
+    """How often each handed-in model would come first, had chance picked other parts."""
+    return lb.leaderboard_certainty(*_leaderboard(spark, base, "leaderboard_certainty"))
+
+
+def unusual_usage_report(spark: SparkSession, base: str) -> DataFrame:
+    """Movements at least 100 times the typical size of their part."""
+    sizes = ingest.write_table(unusual.movement_sizes(Tables(spark, base).ledger), f"{work_dir(spark, 'unusual_usage_report')}/movements")
+    return unusual.unusual_usage(sizes)
