@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparecast.config import BacktestConfig, load_config
 from sparecast.operators import approx
 from sparecast.operators import cohort as co
+from sparecast.operators import demand_range
 from sparecast.operators import forecast as fc
 from sparecast.operators import horizons as hz
 from sparecast.operators import learned
@@ -491,6 +492,13 @@ def best_model_forecast(spark: SparkSession, base: str) -> DataFrame:
     return model_choice.best_model_forecast(_daily_of_all(Tables(spark, base)), LEDGER_END)
 
 
+def demand_range_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """The range that should hold each part's consumption of the next 90 days eight times in ten."""
+    t = Tables(spark, base)
+    spans = demand_range.span_totals(t.ledger, t.config().date_end, demand_range.spans_needed())
+    return demand_range.demand_range_forecast(ingest.write_table(spans, f"{work_dir(spark, 'demand_range_forecast')}/spans"))
+
+
 def forecast_stock_outcome(spark: SparkSession, base: str) -> DataFrame:
     """When stock set by each forecast would have run out, what was short and what was left."""
     t = Tables(spark, base)
