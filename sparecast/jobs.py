@@ -21,10 +21,11 @@ from sparecast.operators import cohort as co
 from sparecast.operators import demand_range
 from sparecast.operators import forecast as fc
 from sparecast.operators import horizons as hz
-from sparecast.operators import learned
+from sparecast.operators import late_booking, learned, level_shifts
 from sparecast.operators import model_choice
 from sparecast.operators import quality as qa
 from sparecast.operators import scoring as sc
+from sparecast.operators import returns
 from sparecast.operators import series as se
 from sparecast.operators import stock, unusual
 from sparecast.plans import backtest as bt
@@ -530,3 +531,19 @@ def unusual_usage_report(spark: SparkSession, base: str) -> DataFrame:
     """Movements at least 100 times the typical size of their part."""
     sizes = ingest.write_table(unusual.movement_sizes(Tables(spark, base).ledger), f"{work_dir(spark, 'unusual_usage_report')}/movements")
     return unusual.unusual_usage(sizes)
+
+
+def late_booking_estimate(spark: SparkSession, base: str) -> DataFrame:
+    """What each recent day's consumption will come to once late lines are booked, at every month's end."""
+    cutoffs = late_booking.month_ends(dt.date(2022, 1, 31), LEDGER_END)
+    return late_booking.late_booking_estimate(Tables(spark, base).ledger, cutoffs)
+
+
+def demand_without_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Daily demand of every part with returned goods taken out of the days they were issued on."""
+    return returns.demand_without_returns(_daily_of_all(Tables(spark, base)))
+
+
+def demand_level_shifts(spark: SparkSession, base: str) -> DataFrame:
+    """The weeks in which each part's consumption moved to a new lasting level."""
+    return level_shifts.level_shifts(_daily_of_all(Tables(spark, base)), dt.date(2019, 12, 30), LEDGER_END)
