@@ -14,6 +14,7 @@ import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparecast.config import BacktestConfig, load_config
 from sparecast.operators import approx
@@ -23,9 +24,10 @@ from sparecast.operators import forecast as fc
 from sparecast.operators import horizons as hz
 from sparecast.operators import late_booking, learned, level_shifts
 from sparecast.operators import model_choice
+from sparecast.operators import new_parts
 from sparecast.operators import quality as qa
+from sparecast.operators import reconcile, returns
 from sparecast.operators import scoring as sc
-from sparecast.operators import returns
 from sparecast.operators import series as se
 from sparecast.operators import stock, unusual
 from sparecast.plans import backtest as bt
@@ -547,3 +549,25 @@ def demand_without_returns(spark: SparkSession, base: str) -> DataFrame:
 def demand_level_shifts(spark: SparkSession, base: str) -> DataFrame:
     """The weeks in which each part's consumption moved to a new lasting level."""
     return level_shifts.level_shifts(_daily_of_all(Tables(spark, base)), dt.date(2019, 12, 30), LEDGER_END)
+
+
+def new_part_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast of each part eight weeks to six months old, from older parts that started like it."""
+    t = Tables(spark, base)
+    cutoff = t.config().date_end
+    life = new_parts.days_of_life(_daily_of_all(t), cutoff)
+    life = ingest.write_table(life, f"{work_dir(spark, 'new_part_forecast')}/life")
+    new = cutoff - dt.timedelta(days=181), cutoff - dt.timedelta(days=55)
+    # A part first seen in the ledger's first months may have started before the ledger.
+    return new_parts.new_part_forecast(life, cutoff, new, (dt.date(2020, 4, 1), cutoff - dt.timedelta(days=273)))
+
+
+def consistent_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    """Stored part forecasts, changed as little as possible to agree with those of part types and of all parts."""
+    t = Tables(spark, base)
+    cfg = t.config()
+    totals = [F.col(f"baseline_{h}d").alias(f"forecast_{h}d") for h in cfg.horizons]
+    parts = qa.latest_stored_forecasts(t.stored).select("part_id", *totals).dropna().join(qa.main_part_types(t.ledger), "part_id")
+    parts = ingest.write_table(parts, f"{work_dir(spark, 'consistent_forecasts')}/parts")
+    history = se.daily_history(t.ledger, None, cfg.date_min, cfg.date_end)
+    return reconcile.consistent_forecasts(parts, reconcile.group_forecasts(history, parts, cfg.date_min, cfg.date_end, cfg.horizons))

@@ -123,6 +123,12 @@ def part_type_conflicts(ledger: DataFrame) -> DataFrame:
     )
 
 
+def main_part_types(ledger: DataFrame) -> DataFrame:
+    """``part_id, part_type``: the type on most of a part's rows, the smallest of equally frequent ones."""
+    per_type = ledger.where(F.col("part_type").isNotNull()).groupBy("part_id", "part_type").count()
+    return per_type.groupBy("part_id").agg(F.max_by("part_type", F.struct("count", -F.col("part_type"))).alias("part_type"))
+
+
 def ledger_profile(ledger: DataFrame) -> DataFrame:
     """Size, missing values, returns, exact repeats and date range per part type.
 
