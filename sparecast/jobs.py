@@ -29,7 +29,7 @@ from sparecast.operators import quality as qa
 from sparecast.operators import reconcile, returns
 from sparecast.operators import scoring as sc
 from sparecast.operators import series as se
-from sparecast.operators import stock, unusual
+from sparecast.operators import stock, training_examples, unusual
 from sparecast.plans import backtest as bt
 from sparecast.plans import leaderboard as lb
 from sparecast.session import work_dir
@@ -571,3 +571,9 @@ def consistent_forecasts(spark: SparkSession, base: str) -> DataFrame:
     parts = ingest.write_table(parts, f"{work_dir(spark, 'consistent_forecasts')}/parts")
     history = se.daily_history(t.ledger, None, cfg.date_min, cfg.date_end)
     return reconcile.consistent_forecasts(parts, reconcile.group_forecasts(history, parts, cfg.date_min, cfg.date_end, cfg.horizons))
+
+
+def forecast_training_examples(spark: SparkSession, base: str) -> DataFrame:
+    """What was known of each part at every past month's end, and what it consumed afterwards."""
+    cutoffs = late_booking.month_ends(dt.date(2020, 12, 31), LEDGER_END - dt.timedelta(days=90))
+    return training_examples.training_examples(Tables(spark, base).ledger, cutoffs)
