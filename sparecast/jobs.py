@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,8 @@ from sparecast.operators import series as se
 from sparecast.operators import stock, training_examples, unusual
 from sparecast.plans import backtest as bt
 from sparecast.plans import leaderboard as lb
-from sparecast.session import work_dir
-from sparecast.sources import export, ingest, jdbc
+from sparecast.session import kept_dir, work_dir
+from sparecast.sources import export, ingest, jdbc, versions
 from sparecast.sources import tables as tb
 
 STANDARD_CONFIG = 1
@@ -415,27 +416,36 @@ def approx_daily_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dense_series_export(spark: SparkSession, base: str) -> DataFrame:
-    """Write the cohort's gap-free history as ';'-separated CSV and read it back."""
+    """Write the cohort's gap-free history as ';'-separated CSV in place of the last one, and read it back."""
     t = Tables(spark, base)
     cfg = t.config()
     history = _history(t, cfg)
-    target = f"{work_dir(spark, 'dense_series_export')}/series_csv"
-    export.export_series(se.fill_daily_gaps(history, cfg.date_min, cfg.date_end), target, mode="overwrite")
-    return export.read_series_csv(spark, target)
+    table = kept_dir(spark, "series_csv")
+    version = versions.new_version(table)
+    export.export_series(se.fill_daily_gaps(history, cfg.date_min, cfg.date_end), version)
+    versions.publish(spark, table, version)
+    return export.read_series_csv(spark, versions.newest_version(spark, table))
+
+
+def _replaced(spark: SparkSession, name: str, write: Callable[[str], DataFrame]) -> DataFrame:
+    """Have ``write`` fill a new version of the kept table ``name``, and read the table."""
+    table = kept_dir(spark, name)
+    version = versions.new_version(table)
+    schema = write(version).schema
+    versions.publish(spark, table, version)
+    return spark.read.schema(schema).parquet(versions.newest_version(spark, table))
 
 
 def ledger_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Load the ledger source into a checked, typed table and return the written table."""
+    """Load the ledger source into a checked, typed table in place of the last one, and return the table."""
     source = ingest.read_source(spark, tb.table_path(base, "movements"))
-    return ingest.ingest_ledger(source, f"{work_dir(spark, 'ledger_ingest')}/movements", mode="overwrite")
+    return _replaced(spark, "movements", lambda target: ingest.ingest_ledger(source, target))
 
 
 def stored_forecast_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Load the stored forecasts into a checked, typed table and return the written table."""
+    """Load the stored forecasts into a checked, typed table in place of the last one, and return the table."""
     source = ingest.read_source(spark, tb.table_path(base, "stored_forecasts"))
-    return ingest.ingest_stored_forecasts(
-        source, f"{work_dir(spark, 'stored_forecast_ingest')}/stored_forecasts", mode="overwrite"
-    )
+    return _replaced(spark, "stored_forecasts", lambda target: ingest.ingest_stored_forecasts(source, target))
 
 
 def jdbc_ledger_roundtrip(spark: SparkSession, base: str) -> DataFrame:
@@ -448,9 +458,9 @@ def jdbc_ledger_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     ledger = Tables(spark, base).ledger
     url = f"jdbc:derby:memory:sparecast_{uuid.uuid4().hex};create=true"
     jdbc.write_jdbc(ledger, url, "MOVEMENTS", properties={"driver": DERBY_DRIVER})
-    lo, hi = jdbc.slice_bounds(ledger, "process_date")
+    lo, hi, slices = jdbc.plan_slices(ledger, "process_date")
     return jdbc.read_jdbc_sliced(
-        spark, url, "MOVEMENTS", "process_date", lo, hi, 8,
+        spark, url, "MOVEMENTS", "process_date", lo, hi, slices,
         schema=tb.LEDGER_SCHEMA, properties={"driver": DERBY_DRIVER},
     )
 

@@ -25,7 +25,8 @@ def part_activity(ledger: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact rows, approximate distinct movements and active days per part."""
     sketches = ledger.groupBy("part_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.theta_sketch_agg(F.col("movement_id"), lg_k).alias("movements_sketch"),
+        # The sketch would leave out an empty id, but not its hash.
+        F.theta_sketch_agg(F.when(F.col("movement_id").isNotNull(), F.xxhash64("movement_id")), lg_k).alias("movements_sketch"),
         F.theta_sketch_agg(F.unix_date(F.col("process_date")), lg_k).alias("days_sketch"),
     )
     return sketches.select(

@@ -28,6 +28,7 @@ def drawn_scores(
 ) -> DataFrame:
     """``draw, model, r2`` of scored rows (``model, part_id, y_30, f_30, ...``), for draws in which the model has a score."""
     values = [f"{c}_{h}" for h in horizons for c in "yf"]
+    rows = rows.dropna(subset=values)
     parts = rows.select("part_id").distinct().count()
     tasks = -(-parts // parts_per_task) or 1
     dealt = rows.withColumn("task", F.pmod(F.xxhash64("part_id"), F.lit(tasks)).cast("int"))
@@ -42,13 +43,13 @@ def drawn_scores(
         own = np.random.default_rng([seed, task])
         part = np.unique(group["part_id"], return_inverse=True)[1]
         terms = {}
-        for model, index in group.dropna(subset=values).groupby("model").indices.items():
-            some = group.dropna(subset=values).iloc[index]
+        for model, index in group.groupby("model").indices.items():
+            some = group.iloc[index]
             columns = [np.ones(len(some))]
             for h in horizons:
                 y, f = some[f"y_{h}"].to_numpy(), some[f"f_{h}"].to_numpy()
                 columns += [y, y * y, (y - f) ** 2]
-            terms[model] = part[group.index.get_indexer(some.index)], np.stack(columns, 1)
+            terms[model] = part[index], np.stack(columns, 1)
         out = []
         for first in range(0, draws, _DRAWS_AT_ONCE):
             some = picks[first : first + _DRAWS_AT_ONCE]
@@ -56,7 +57,7 @@ def drawn_scores(
             for model, (at, of_model) in terms.items():
                 found = pd.DataFrame(times[:, at] @ of_model, columns=["n", *sums])
                 out.append(found.assign(draw=np.arange(first, first + len(some)), model=model))
-        return pd.concat(out) if out else pd.DataFrame(columns=["n", *sums, "draw", "model"])
+        return pd.concat(out)
 
     schema = ", ".join(f"{c} double" for c in ["n", *sums]) + ", draw int, model string"
     drawn = dealt.select("task", "part_id", "model", *values).groupBy("task").applyInPandas(draw, schema)

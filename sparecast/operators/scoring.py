@@ -152,10 +152,15 @@ def score_models(
 def score_r2(
     actuals: DataFrame, baseline: DataFrame, candidate: DataFrame, horizons: Sequence[int] = HORIZONS, *, nulls: str = "fail"
 ) -> DataFrame:
-    """Two score rows, ``baseline`` and ``candidate``, from separate joins."""
-    rows = scored_rows(actuals, baseline, "baseline", "baseline", horizons).unionByName(
-        scored_rows(actuals, candidate, "candidate", "candidate", horizons)
-    )
+    """Two score rows, ``baseline`` and ``candidate``, each over the parts that it has a forecast for."""
+    def forecasts(df: DataFrame, model: str) -> DataFrame:
+        return df.select(
+            "part_id", F.lit(model).alias("model"), *[F.col(f"{model}_{h}d").cast("double").alias(f"forecast_{h}d") for h in horizons]
+        )
+
+    # One join for both, so the actuals are worked out once.
+    both = forecasts(baseline, "baseline").unionByName(forecasts(candidate, "candidate"))
+    rows = scored_rows(actuals, both, F.col("model"), "forecast", horizons)
     return score_models(rows, ["baseline", "candidate"], horizons, nulls=nulls)
 
 

@@ -53,12 +53,12 @@ def leaderboard_rows(
     actuals: DataFrame, model_totals: DataFrame, stored: DataFrame, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """Actual and forecast totals of each part that a model, or the latest stored baseline, has a forecast for."""
+    totals = [F.col(f"forecast_{h}d").cast("double").alias(f"forecast_{h}d") for h in horizons]
     baseline = latest_stored_forecasts(stored).select(
-        "part_id", *[F.col(f"baseline_{h}d").alias(f"forecast_{h}d") for h in horizons]
-    )
-    return scored_rows(actuals, model_totals, F.col("model"), "forecast", horizons).unionByName(
-        scored_rows(actuals, baseline, "baseline", "forecast", horizons)
+        F.lit("baseline").alias("model"), "part_id", *[F.col(f"baseline_{h}d").alias(f"forecast_{h}d") for h in horizons]
     )
+    forecasts = model_totals.select("model", "part_id", *totals).unionByName(baseline)
+    return scored_rows(actuals, forecasts, F.col("model"), "forecast", horizons)
 
 
 def leaderboard_from_totals(

@@ -54,3 +54,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     return f"{root.rstrip('/')}/sparecast/{job}-{uuid.uuid4().hex}"
+
+
+def kept_dir(spark: SparkSession, name: str) -> str:
+    """The folder of a table that outlives the run, under the session's shared checkpoint folder."""
+    # Spark makes a new folder for each session below the configured one.
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    return f"{root.rstrip('/')}/sparecast/{name}"

@@ -85,8 +85,8 @@ def test_jdbc_round_trip_keeps_everything(spark):
     url = "jdbc:derby:memory:sparecast_test_roundtrip;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     jdbc.write_jdbc(ledger, url, "LEDGER_RT", properties=props)
-    lo, hi = jdbc.slice_bounds(ledger, "process_date")
-    back = jdbc.read_jdbc_sliced(spark, url, "LEDGER_RT", "process_date", lo, hi, 3, schema=LEDGER_SCHEMA, properties=props)
+    lo, hi, slices = jdbc.plan_slices(ledger, "process_date", rows_per_slice=2)
+    back = jdbc.read_jdbc_sliced(spark, url, "LEDGER_RT", "process_date", lo, hi, slices, schema=LEDGER_SCHEMA, properties=props)
     assert back.rdd.getNumPartitions() == 3
     assert_same_rows(back.toPandas(), ledger.toPandas(), rtol=0, atol=0)
 
@@ -122,3 +122,36 @@ def test_readers_accept_original_names(spark, scratch):
     stored.write.parquet(f"{scratch}/stored")
     row = read_stored_forecasts(spark, f"{scratch}/stored").first()
     assert (row.part_id, row.baseline_30d, row.baseline_90d) == ("A ", 1.0, None)
+
+
+def test_jobs_replace_what_the_last_run_wrote(spark, data_dir):
+    """The second run reads other tables; nothing of the first is left in what readers get."""
+    from sparecast import jobs
+    from sparecast.session import kept_dir
+    from sparecast.sources.versions import newest_version
+
+    for job, table in ((jobs.ledger_ingest, "movements"), (jobs.stored_forecast_ingest, "stored_forecasts")):
+        for folder in ("odd", "sf0.001"):
+            base = os.path.join(data_dir, folder)
+            source = spark.read.parquet(f"{base}/{table}.parquet")
+            assert job(spark, base).count() == source.count()
+            kept = spark.read.parquet(newest_version(spark, kept_dir(spark, table)))
+            assert kept.exceptAll(source.select(kept.columns)).count() == 0 and kept.count() == source.count()
+    for folder in ("odd", "sf0.001"):
+        parts = {r.part_id for r in jobs.dense_series_export(spark, os.path.join(data_dir, folder)).select("part_id").distinct().collect()}
+        kept = export.read_series_csv(spark, newest_version(spark, kept_dir(spark, "series_csv")))
+        assert {r.part_id for r in kept.select("part_id").distinct().collect()} == parts
+
+
+def test_a_failed_run_leaves_the_last_version(spark, scratch):
+    from sparecast.sources import versions
+
+    table = f"{scratch}/table"
+    with pytest.raises(FileNotFoundError):
+        versions.newest_version(spark, table)
+    for n in (1, 2, 3):
+        version = versions.new_version(table)
+        spark.range(n).write.parquet(version)
+        if n < 3:  # the last run ends before it is published
+            versions.publish(spark, table, version)
+    assert spark.read.parquet(versions.newest_version(spark, table)).count() == 2

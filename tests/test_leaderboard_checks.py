@@ -87,7 +87,7 @@ def test_shares_equal_plain_resampling(spark):
     models = ["a", "b", "baseline", "short"]
     got = certainty_of_models(spark.createDataFrame(rows, SCHEMA), models).toPandas().set_index("model")
     scored = pd.DataFrame([r for r in rows if None not in r])
-    parts = sorted(set(scored[1]) | {"null"})
+    parts = sorted(set(scored[1]))
     rng, first, beats, all_scores = np.random.default_rng(9), dict.fromkeys(models, 0), dict.fromkeys(models, 0), {m: [] for m in models}
     of_model = {m: g.set_index(1).iloc[:, 1:] for m, g in scored.groupby(0)}
     for _ in range(1500):

@@ -153,3 +153,11 @@ def test_approx_part_activity_accuracy(spark, data_dir):
         assert (e[small] == t[small]).all()
         rel = (e - t).abs() / t.clip(lower=1)
         assert (rel <= 0.15).all() and (rel <= 0.05).mean() >= 0.99
+
+
+def test_an_empty_movement_id_is_an_id(spark):
+    from sparecast.operators.approx import part_activity
+
+    rows = [("p", "", D(2023, 1, 1)), ("p", "m1", D(2023, 1, 1)), ("p", None, D(2023, 1, 2)), ("p", "", D(2023, 1, 3))]
+    row = part_activity(spark.createDataFrame(rows, "part_id string, movement_id string, process_date date")).first()
+    assert (row.n_rows, row.approx_movements, row.approx_active_days) == (4, 2, 3)
