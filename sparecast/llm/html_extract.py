@@ -105,10 +105,14 @@ class PageTree(HTMLParser):
             self.silent.pop()
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in self.silent:
+            del self.silent[len(self.silent) - 1 - self.silent[::-1].index(tag) :]
+            return
+        if self.silent and self.open_tags[tag]:
+            self.silent = []  # the element around ends, and an unclosed one such as <option> with it
         if self.silent:
-            if tag in self.silent:
-                del self.silent[len(self.silent) - 1 - self.silent[::-1].index(tag) :]
-        elif tag in INLINE:
+            return
+        if tag in INLINE:
             self.links -= tag == "a" and self.links > 0
         else:
             self._end((tag,), ())

@@ -8,6 +8,7 @@ _LINE = "It was late when they came to the village, and the road was dark."
 _LONG = " ".join([_LINE, "Nobody had told them that the inn was closed for winter.", "They knocked at three doors before one was opened."])
 _LINKS = "<ul><li><a href='/a'>News</a></li><li><a href='/b'>Sport</a></li><li><a href='/c'>Money, and more</a></li></ul>"
 _LINKED = "<li><a href='/1'>Ten towns to see before they are gone</a></li><li><a href='/2'>What the sea left behind</a></li>"
+_CITED = "<ul><li><a href='/m'>A map of the valley in winter</a></li><li><a href='/n'>Notes from the second night</a></li></ul>"
 _FORM = "<form><label>Your address</label><input name='mail'><button>Send me the letter</button></form>"
 
 LABELLED_PAGES = (
@@ -32,6 +33,13 @@ LABELLED_PAGES = (
     <footer>&copy; inn.example</footer></body>""",
     f"""<body><nav>{_LINKS}</nav><article data-main="yes"><h1>{_LINE}</h1><p>{_LINE}</p></article><footer>{_LINE}</footer></body>""",
     f"""<body><nav>{_LINKS}</nav><div class="ad">{_LONG}</div><main data-main="yes"><p>Only a word.</p></main><footer>{_LONG}</footer></body>""",
+    # Links that belong to the text.
+    f"""<body><nav>{_LINKS}</nav><article data-main="yes"><h1><a href="/inn">The closed inn</a></h1><p>{_LONG}</p>{_CITED}<p>{_LINE}</p>
+    <p><a href="/r">The landlord's own account of that night</a></p><aside data-main="no"><ul>{_LINKED}</ul></aside></article><footer>{_LINKS}</footer></body>""",
+    f"""<body><header><nav>{_LINKS}</nav></header><main data-main="yes"><article><h2><a href="/inn">Three doors</a></h2><p>{_LINE}</p>
+    <p><a href="/r">Read on</a></p>{_CITED}<div class="related" data-main="no"><ul>{_LINKED}</ul></div></article></main><aside>{_CITED}</aside></body>""",
+    f"""<body><div class="menu">{_LINKS}</div><div class="content post" data-main="yes"><h1><a href="/inn">A road by night</a></h1><p>{_LONG}</p>
+    <p><a href="/m">A map of the valley</a></p><p>{_LONG}</p>{_CITED}</div><div class="sidebar">{_CITED}</div><div class="footer">{_LINKS}</div></body>""",
     # Plain elements with telling names.
     f"""<body><div id="header"><div class="logo">Inn News</div></div><div id="menu">{_LINKS}</div><div id="content" class="content" data-main="yes">
     <h1>Three doors</h1><p>{_LONG}</p><div class="ad" data-main="no"><p>{_LINE}</p></div><p>{_LINE}</p><p>Yes.</p></div>

@@ -49,3 +49,35 @@ def test_broken_markup():
     assert default_model().main_text(f"<article><![%]><p>{TEXT}</p></article>") == TEXT
     for many in ("<a ", "<!--", "<div>", "<li>"):
         assert isinstance(default_model().main_text(many * 20_000), str)
+
+
+MENU = "<nav><ul><li><a href=/>Home</a></li><li><a href=/x>News</a></li></ul></nav>"
+LINKS = "<ul><li><a href=/a>The whole report as a table</a></li><li><a href=/b>Minutes of the second meeting</a></li></ul>"
+CITED = "The whole report as a table Minutes of the second meeting"
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"{MENU}<datalist><option value=a><option value=b></datalist><article><h1>A</h1><p>{TEXT}</p></article>", f"A {TEXT}"),
+        (f"{MENU}<div><object data=x></div><article><h1>A</h1><p>{TEXT}</p></article>", f"A {TEXT}"),
+        (f"{MENU}<article><p>{TEXT}</p><p><select><option>a<option>b</p><p>{TEXT}</p></article>", f"{TEXT} {TEXT}"),
+    ],
+)
+def test_unclosed_elements_without_text_end_with_those_around_them(page, text):
+    assert default_model().main_text(page) == text
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"{MENU}<article><h1><a href=/a>The man with the red bag</a></h1><p>{TEXT}</p></article><footer>c</footer>", f"The man with the red bag {TEXT}"),
+        (f"{MENU}<article><h1>A</h1><p>{TEXT}</p><p><a href=/r>Read the whole report of the harbour office</a></p><p>{TEXT}</p></article>", f"A {TEXT} Read the whole report of the harbour office {TEXT}"),
+        (f"{MENU}<article><h1>A</h1><p>{TEXT}</p>{LINKS}<p>{TEXT}</p></article><footer>{LINKS}</footer>", f"A {TEXT} {CITED} {TEXT}"),
+        (f"{MENU}<div class=content><h2><a href=/a>The man</a></h2><p>{TEXT}</p>{LINKS}</div><div class=sidebar>{LINKS}</div>", f"The man {TEXT} {CITED}"),
+        (f"{MENU}<main><article><p>{TEXT}</p><aside>{LINKS}</aside><p>{TEXT}</p><div class=related>{LINKS}</div></article></main>", f"{TEXT} {TEXT}"),
+        (f"<div>{LINKS}</div><div><p>{TEXT}</p><p>{TEXT}</p></div><div>{LINKS}</div>", f"{TEXT} {TEXT}"),
+    ],
+)
+def test_links_of_an_article_are_text_and_those_around_it_are_not(page, text):
+    assert default_model().main_text(page) == text
