@@ -3,7 +3,8 @@
 A stretch of text and a template are aligned on the words that occur once in both: the
 longest run of them that keeps its order in both is fixed, and the gaps between are
 aligned in the same way.  The share of the template's words that find a partner is its
-coverage; a notice is found if that is at least ``LEAST_COVERAGE``.
+coverage; a notice is found if that is at least ``LEAST_COVERAGE``.  Words that tell similar
+licences apart, such as a version or "NonCommercial", must all agree.
 
 Alignment is tried only where it can succeed: a stretch must contain enough of the
 template's words at all.  That test rules out no match.  Documents are read whole, one
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparecast.llm.decontamination import words_of
-from sparecast.llm.license_templates import NOTICES
+from sparecast.llm.license_templates import NOTICES, TELLING_WORDS
 
 LEAST_COVERAGE = 0.9
 #: A notice may be so many times as long as its template.
@@ -77,6 +78,16 @@ class Template:
         self.license = license_id
         self.words = words_of(text.encode())
         self.needs = Counter(self.words)
+        # A notice without a version may number its conditions.
+        versioned = any(word.isdigit() for word in self.words)
+        self.telling = {word.encode() for word in TELLING_WORDS if versioned or not word.isdigit()}
+
+    def _differs(self, text: Sequence[bytes], pairs: Sequence[tuple[int, int]]) -> bool:
+        """Whether a telling word of the notice or of the text from the first to the last pair has no partner."""
+        in_text, in_notice = ({pair[side] for pair in pairs} for side in (0, 1))
+        left = [text[at] for at in range(pairs[0][0], pairs[-1][0]) if at not in in_text]
+        left += [word for at, word in enumerate(self.words) if at not in in_notice]
+        return not self.telling.isdisjoint(left)
 
     def occurs_in(self, words: Sequence[bytes], vocabulary: set[bytes], least: float) -> Iterator[tuple[float, int, int]]:
         """Coverage, start and end of each stretch of ``words`` that has the notice."""
@@ -93,8 +104,9 @@ class Template:
                 common += inside[word] <= self.needs[word]
                 after += 1
             if common >= least_words and after > first:
-                pairs = align(words[start : hits[after - 1] + 1], self.words)
-                if len(pairs) >= least_words and pairs[0][0] == 0:
+                stretch = words[start : hits[after - 1] + 1]
+                pairs = align(stretch, self.words)
+                if len(pairs) >= least_words and pairs[0][0] == 0 and not self._differs(stretch, pairs):
                     yield len(pairs) / len(self.words), start, start + pairs[-1][0] + 1
             word = words[start]
             common -= inside[word] <= self.needs[word]
@@ -104,7 +116,7 @@ class Template:
 def notices_in(text: bytes | None, templates: Sequence[Template], least: float = LEAST_COVERAGE) -> list[tuple[str, float, int, int, int]]:
     """Notices in a text: licence, coverage, start and end in words, and number of the template.
 
-    Of notices that overlap, the best covered stays, then the longest.
+    Of notices that overlap, the one with the most words found stays, then the best covered.
     """
     words = words_of(text)
     vocabulary = set(words)
@@ -114,7 +126,7 @@ def notices_in(text: bytes | None, templates: Sequence[Template], least: float =
         for coverage, start, end in template.occurs_in(words, vocabulary, least)
     ]
     kept: list[tuple[str, float, int, int, int]] = []
-    for notice in sorted(found, key=lambda n: (-n[1], n[2] - n[3], n[4], n[2])):
+    for notice in sorted(found, key=lambda n: (-round(n[1] * len(templates[n[4]].words)), -n[1], n[3] - n[2], n[4], n[2])):
         at = bisect_left(kept, notice[2], key=lambda n: n[2])
         free = (at == 0 or kept[at - 1][3] <= notice[2]) and (at == len(kept) or kept[at][2] >= notice[3])
         if free:
