@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sparecast.llm import decontamination, exact_dedup, html_extract, language_id, license_scan, packing, quality_rules, ranked_search, secret_scan, simhash, token_counts, url_filter, whitening
 from sparecast.llm.storage import read_table, stored
 from sparecast.llm.tokens import tokenizer_path
+from sparecast.llm.url_rules import category_rules
 from sparecast.session import work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -24,7 +25,7 @@ URL_RULES = (
     url_filter.HostRule(url_filter.ALLOW, "www.example.com", "/en/"),
     url_filter.HostRule(url_filter.BLOCK, "net", "/es/"),
     url_filter.HostRule(url_filter.BLOCK, "net", "/fr/"),
-    *url_filter.UNWANTED_PAGES,
+    *category_rules(),
 )
 
 

@@ -52,7 +52,8 @@ class HostRule:
 class PatternRule:
     """Fits a URL that contains ``pattern`` after ``://``, in either case.
 
-    ``*`` stands for anything and ``^`` for a place where no word goes on.
+    ``*`` stands for anything and ``^`` for a place where no word goes on.  A pattern that
+    starts with ``|`` has to begin within the host.
     """
 
     verdict: str
@@ -65,11 +66,13 @@ class PatternRule:
     @property
     def regex(self) -> str:
         special = {"*": ".*", "^": "(?:(?<![a-z0-9])|(?![a-z0-9]))"}
-        return "(?is)" + "".join(special.get(part) or _quoted(part) for part in re.split(r"([*^])", self.pattern) if part)
+        in_host, pattern = self.pattern.startswith("|"), self.pattern.removeprefix("|")
+        parts = "".join(special.get(part) or _quoted(part) for part in re.split(r"([*^])", pattern) if part)
+        return "(?is)" + "^[^/?#]*" * in_host + parts
 
     @property
     def words(self) -> list[str]:
-        text = self.pattern.lower()
+        text = self.pattern.removeprefix("|").lower()
         found = [(m[0], text[: m.start()][-1:], text[m.end() :][:1]) for m in _WORD.finditer(text)]
         return [word for word, before, after in found if before not in ("", "*") and after not in ("", "*")]
 
@@ -78,13 +81,6 @@ def _quoted(text: str) -> str:
     return re.sub(r"([^A-Za-z0-9/])", r"\\\1", text)
 
 
-#: Words of gambling, pharmacy and adult pages.
-UNWANTED_PAGES = tuple(
-    PatternRule(BLOCK, f"^{word}^")
-    for word in ("casino", "poker", "bets", "betting", "jackpot", "pills", "pharmacy", "viagra", "porn", "xxx", "adult", "escort")
-)
-
-
 def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 

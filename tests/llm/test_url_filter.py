@@ -1,6 +1,7 @@
 import re
 
 from sparecast.llm.url_filter import ALLOW, BLOCK, HostRule, PatternRule, judge_urls
+from sparecast.llm.url_rules import category_rules
 
 RULES = [HostRule(ALLOW, "com"), HostRule(BLOCK, "a.com", "/en/"), HostRule(ALLOW, "www.a.com", "/en"), PatternRule(BLOCK, "^casino^"), PatternRule(BLOCK, "track*er")]
 URLS = [
@@ -29,3 +30,21 @@ def test_verdicts_equal_brute_force(spark):
     assert {r.doc.url: (r.host, r.path, r.rule, r.verdict) for r in rows} == {u: expected(u) for u in URLS}
     assert judge_urls(urls.limit(0), RULES).count() == 0
     assert {r.verdict for r in judge_urls(urls, []).collect()} == {ALLOW}
+
+
+def test_categories_block_hosts_and_pages(spark):
+    """Made-up addresses, with words of each category where they tell and where they don't."""
+    verdicts = {
+        "https://shop.test/online-poker/1": BLOCK,
+        "https://viagra.test/": BLOCK,
+        "https://free.test/?q=XXX": BLOCK,
+        "https://m.ads-track.test/news": BLOCK,
+        "http://TRACKER.test": BLOCK,
+        "http://spam-farm.test/a": BLOCK,
+        "https://paper.test/classified/ads/used-banner": ALLOW,
+        "https://paper.test/?from=ads.test/": ALLOW,
+        "https://athletics.test/track": ALLOW,
+        "https://alphabet.test/essex/adsorption": ALLOW,
+    }
+    urls = spark.createDataFrame([(url,) for url in verdicts], "url string")
+    assert {r.doc.url: r.verdict for r in judge_urls(urls, category_rules()).collect()} == verdicts
