@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,15 +44,23 @@ def _bytes_of(text: str) -> bytes:
 
 
 def train(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> ByteTagger | None:
-    """Learn from at most ``rows`` labelled documents, chosen by a hash; None if there are none."""
+    """Learn from about ``rows`` labelled documents, as many of each language if there are enough; None if there are none.
+
+    A rare language gets as large a share as a frequent one.  Its documents are chosen by a hash.
+    """
     body, order = F.col(text), F.xxhash64(text, doc_id)
     start = F.pmod(order, F.greatest(F.length(body) - TRAINING_CHARS, F.lit(0)) + 1).cast("int") + 1
-    usable = docs.where(F.col(doc_id).isNotNull() & ~held_out(doc_id) & F.col(lang).isNotNull())
+    named = docs.where(F.col(doc_id).isNotNull() & ~held_out(doc_id) & F.col(lang).isNotNull()).withColumn(lang, F.col(lang).cast("string"))
+    counts = named.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(rows).collect()
+    if not counts:
+        return None
     # A share of twice the sample goes on, so that what tasks send does not grow with their number.
-    share = min(2 * rows / max(usable.count(), 1), 1.0)
-    usable = usable.where((F.pmod(order, F.lit(1 << 20)) < share * (1 << 20)) & body.rlike(r"\p{L}"))
-    sample = usable.select(order.alias("order"), body.substr(start, F.lit(TRAINING_CHARS)).alias("text"), F.col(lang).cast("string").alias("lang"))
-    chosen = sample.orderBy(F.xxhash64("order"), "text", "lang").limit(rows).collect()
+    most = -(-rows // len(counts))
+    shares = F.create_map(*(F.lit(x) for r in counts for x in (r[lang], min(2 * most / r["count"], 1.0) * (1 << 20))))
+    usable = named.where((F.pmod(order, F.lit(1 << 20)) < F.try_element_at(shares, F.col(lang))) & body.rlike(r"\p{L}"))
+    sample = usable.select(F.xxhash64(order).alias("order"), body.substr(start, F.lit(TRAINING_CHARS)).alias("text"), F.col(lang).alias("lang"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
+    chosen = sample.withColumn("place", place).where(F.col("place") <= most).orderBy("order", "text", "lang").collect()
     if not chosen:
         return None
     classes = sorted({row.lang for row in chosen})

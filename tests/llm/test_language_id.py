@@ -42,3 +42,17 @@ def test_odd_texts(spark):
     assert language_id.train(empty(spark)) is None
     assert {r.lang_pred for r in language_id.predict_language(docs, None).collect()} == {language_id.UNKNOWN}
     assert language_id.keep_known_languages(docs).columns == docs.columns
+
+
+def test_rare_languages_are_learned(spark):
+    """One made-up language has 50 documents among 20,000, and the sample is one in a hundred."""
+    names = F.when(F.col("id") % 400 == 7, "rare").when(F.col("id") % 2 == 0, "even").otherwise("odd")
+    syllables = {"rare": "zyx wuv", "even": "ana bela", "odd": "kor tum"}
+    words = F.create_map(*(F.lit(x) for pair in syllables.items() for x in pair))
+    docs = spark.range(20_000).withColumn("lang", names).select(
+        F.col("id").alias("doc_id"), "lang", F.concat_ws(" ", F.array_repeat(words[F.col("lang")], 5), F.col("id")).alias("text")
+    )
+    model = language_id.train(docs, rows=200)
+    assert model.classes == ["even", "odd", "rare"]
+    found = language_id.predict_language(docs.where("lang = 'rare'"), model)
+    assert found.where("lang_pred = 'rare'").count() == 50
