@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.llm import decontamination, language_id, packing, secret_scan, simhash
-from sparecast.llm.queries import WORD_TOKENIZER
+from sparecast.llm.queries import SECRET_LEDGER, WORD_TOKENIZER
 from sparecast.llm.storage import read_table, stored
 from sparecast.llm.tokens import tokenizer_path
-from sparecast.session import work_dir
+from sparecast.session import kept_dir
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def secret_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their credentials blacked out."""
-    return _counted(secret_scan.redact_secrets(docs, f"{work_dir(spark, 'secrets')}/ledger"))
+    return _counted(secret_scan.redact_secrets(docs, kept_dir(spark, SECRET_LEDGER)))
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
