@@ -14,13 +14,11 @@ from sparecast.llm import decontamination, exact_dedup, html_extract, language_i
 from sparecast.llm.storage import read_table, stored
 from sparecast.llm.tokens import tokenizer_path
 from sparecast.llm.url_rules import category_rules
-from sparecast.session import kept_dir
+from sparecast.session import work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 MOST_TOKENS = 4096
-#: Tables that grow from run to run, so that no text is scanned or counted twice.
-SECRET_LEDGER, TOKEN_CACHE = "secret_ledger", "token_counts"
 URL_RULES = (
     url_filter.HostRule(url_filter.ALLOW, "com"),
     url_filter.HostRule(url_filter.BLOCK, "example.com", "/en/"),
@@ -52,10 +50,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(F.col("id").alias("doc_id"), digits.alias("fingerprint"), "component_id")
 
 
-def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Credentials in each document: how many of the basic kinds, and where all of them stand."""
+def secrets_in_documents(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Credentials in each document: how many of the basic kinds, and where all of them stand.
+
+    ``ledger`` is the table of what was scanned before, kept from run to run.  Without it, every text is scanned.
+    """
     docs = read_table(spark, folder, "documents")
-    found = secret_scan.find_secrets(docs, kept_dir(spark, SECRET_LEDGER), keep=["doc_id"])
+    found = secret_scan.find_secrets(docs, ledger or f"{work_dir(spark, 'secrets')}/ledger", keep=["doc_id"])
     basic = [r.kind for r in (secret_scan.ASSIGN, secret_scan.ACCESS, secret_scan.HEX)]
 
     def of_kinds(kinds: list[str]) -> Column:
@@ -86,11 +87,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Bytes and tokens of each document, and whether it is longer than a training sequence."""
+def document_tokens(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a training sequence.
+
+    ``cache`` is the table of earlier counts, kept from run to run.  Without it, every text is encoded.
+    """
     docs = read_table(spark, folder, "documents")
     counts = token_counts.count_tokens(
-        docs, kept_dir(spark, TOKEN_CACHE), tokenizer_path(PIECE_TOKENIZER), keep=["doc_id"]
+        docs, cache or f"{work_dir(spark, 'token_counts')}/counts", tokenizer_path(PIECE_TOKENIZER), keep=["doc_id"]
     )
     return counts.select("doc.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MOST_TOKENS).alias("over_limit"))
 

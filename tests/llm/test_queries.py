@@ -10,7 +10,6 @@ import pytest
 from llm.rows import documents
 from sparecast.llm import queries
 from sparecast.llm.tokens import piece_counter, tokenizer_path, word_tokenizer
-from sparecast.session import kept_dir
 
 ITEM = "the quick brown fox jumps over the lazy dog and runs away"
 #: Made-up documents with a made-up password and key, a benchmark passage, copies and odd rows.
@@ -61,7 +60,7 @@ def test_fingerprints(spark, folder):
     assert [rows[n].component_id for n in (2, 3, 5, 6)] == [2, 2, 5, 5]
 
 
-def test_packed_ids(spark, folder, monkeypatch):
+def test_packed_ids(spark, folder):
     encode = word_tokenizer(tokenizer_path(queries.WORD_TOKENIZER)).tokenizer.encode
     for r in queries.packed_documents(spark, folder).collect():
         ids = [*encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids, 2]
@@ -69,25 +68,25 @@ def test_packed_ids(spark, folder, monkeypatch):
         assert r.doc_tokens == len(ids) and r.ids_crc32 == zlib.crc32(struct.pack(f"<{len(part)}I", *part))
 
 
-def test_secrets_are_scanned_once(spark, folder):
+def test_secrets_are_scanned_once(spark, folder, scratch):
     def run():
-        return {r.doc_id: tuple(r)[1:] for r in queries.secrets_in_documents(spark, folder).collect()}
+        return {r.doc_id: tuple(r)[1:] for r in queries.secrets_in_documents(spark, folder, f"{scratch}/ledger").collect()}
 
     first = run()
-    scanned = spark.read.parquet(kept_dir(spark, queries.SECRET_LEDGER)).count()
+    scanned = spark.read.parquet(f"{scratch}/ledger").count()
     assert first[2] == first[3] == (1, 0, 1, sha("assign:0:24,hex:29:61"), first[2][4]) and "assign:0:24" in first[2][4]
     assert first[4] == first[6] == (0, 0, 0, sha(""), "")
     assert run() == first
-    assert spark.read.parquet(kept_dir(spark, queries.SECRET_LEDGER)).count() == scanned
+    assert spark.read.parquet(f"{scratch}/ledger").count() == scanned
 
 
-def test_tokens_are_counted_once(spark, folder):
+def test_tokens_are_counted_once(spark, folder, scratch):
     def run():
-        return {r.doc_id: tuple(r)[1:] for r in queries.document_tokens(spark, folder).collect()}
+        return {r.doc_id: tuple(r)[1:] for r in queries.document_tokens(spark, folder, f"{scratch}/counts").collect()}
 
     first = run()
-    counted = spark.read.parquet(kept_dir(spark, queries.TOKEN_CACHE)).count()
+    counted = spark.read.parquet(f"{scratch}/counts").count()
     encode = piece_counter(tokenizer_path(queries.PIECE_TOKENIZER)).model.encode
     assert first == {n: (len((t or "").encode()), len(encode(t or "")), False) for n, t in enumerate(TEXTS)}
     assert run() == first
-    assert spark.read.parquet(kept_dir(spark, queries.TOKEN_CACHE)).count() == counted
+    assert spark.read.parquet(f"{scratch}/counts").count() == counted
