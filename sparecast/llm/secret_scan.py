@@ -28,6 +28,8 @@ from sparecast.llm.storage import stored
 
 #: Stands for a secret in a redacted text.
 REDACTED = "[REDACTED]"
+#: Characters of a text that are redacted at once.
+BLOCK = 8192
 
 
 @dataclass(frozen=True)
@@ -146,6 +148,16 @@ def update_ledger(docs: DataFrame, path: str, *, text: str = "text", rules: Sequ
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
+def current_findings(ledger: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
+    """``digest`` and ``spans`` (see :func:`find_secrets`) of every text in which the present rules found something."""
+    rank = F.create_map(*(F.lit(x) for n, r in enumerate(rules) for x in (r.version, n)))
+    kind = F.create_map(*(F.lit(x) for r in rules for x in (r.version, r.kind)))
+    # Spans of earlier versions of a rule stay in the ledger but are not reported.
+    each = ledger.select("digest", F.explode("spans").alias("s")).where(F.col("s.version").isin([r.version for r in rules]))
+    span = F.struct("s.start", rank[F.col("s.version")].alias("rank"), kind[F.col("s.version")].alias("kind"), "s.end")
+    return each.groupBy("digest").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+
+
 def find_secrets(
     docs: DataFrame, path: str, *, keep: Sequence[str] | None = None, text: str = "text", rules: Sequence[SecretRule] = RULES
 ) -> DataFrame:
@@ -154,32 +166,46 @@ def find_secrets(
     Spans are sorted by start, then by the order of ``rules``; they have fields
     ``start``, ``rank``, ``kind`` and ``end``.
     """
-    ledger = update_ledger(docs, path, text=text, rules=rules)
-    # Spans of earlier versions of a rule stay in the ledger but are not reported.
-    rank = F.create_map(*(F.lit(x) for n, r in enumerate(rules) for x in (r.version, n)))
-    kind = F.create_map(*(F.lit(x) for r in rules for x in (r.version, r.kind)))
-    spans = F.array_distinct(F.flatten(F.collect_list("spans")))
-    current = F.filter(spans, lambda s: F.array_contains(F.map_keys(rank), s["version"]))
-    named = F.transform(
-        current, lambda s: F.struct(s["start"].alias("start"), rank[s["version"]].alias("rank"), kind[s["version"]].alias("kind"), s["end"].alias("end"))
-    )
-    found = ledger.where(F.size("spans") > 0).groupBy("digest").agg(F.sort_array(named).alias("spans"))
+    found = current_findings(update_ledger(docs, path, text=text, rules=rules), rules)
     columns = (F.col(f"`{c}`") for c in (docs.columns if keep is None else keep))
     rows = docs.select(F.struct(*columns).alias("doc"), digest_of(text).alias("digest"))
     return rows.join(found, "digest", "left").select("doc", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, path: str, *, text: str = "text", rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """``docs`` with every secret in the text replaced by ``REDACTED``; overlapping spans become one."""
-    found = find_secrets(docs, path, text=text, rules=rules)
-    body = F.col(f"doc.`{text}`")
+def spans_by_block(found: DataFrame, size: int) -> DataFrame:
+    """``cuts`` of each ``digest``: the spans that touch each block of ``size`` characters, by number of the block."""
+    span = found.select("digest", F.explode("spans").alias("span"))
+    blocks = F.sequence(F.floor(F.col("span.start") / size), F.floor((F.col("span.end") - 1) / size)).cast("array<int>")
+    each = span.select("digest", "span", F.explode(blocks).alias("block"))
+    cuts = each.groupBy("digest", "block").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    return cuts.groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("block", "spans"))).alias("cuts"))
+
+
+def redact_secrets(docs: DataFrame, path: str, *, text: str = "text", rules: Sequence[SecretRule] = RULES, block: int = BLOCK) -> DataFrame:
+    """``docs`` with every secret in the text replaced by ``REDACTED``; overlapping spans become one.
+
+    Texts are cut into blocks of ``block`` characters, and each is redacted by itself,
+    so the time grows with the text and not with the square of its secrets.
+    """
+    cuts = spans_by_block(current_findings(update_ledger(docs, path, text=text, rules=rules), rules), block)
+
+    def redacted(body: Column, number: Column) -> Column:
+        first = number * block
 
-    def replace(done: Column, span: Column) -> Column:
-        before = F.concat(done["body"], body.substr(done["at"] + 1, span["start"] - done["at"]), F.lit(REDACTED))
-        apart = span["start"] >= done["at"]
-        return F.struct(F.when(apart, before).otherwise(done["body"]).alias("body"), F.greatest(done["at"], span["end"]).alias("at"))
+        def replace(done: Column, span: Column) -> Column:
+            before = body.substr(done["at"] - first + 1, span["start"] - done["at"])
+            # A span that began in an earlier block, or inside another span, has its mark already.
+            apart = span["start"] >= done["at"]
+            out = F.when(apart, F.concat(done["out"], before, F.lit(REDACTED))).otherwise(done["out"])
+            return F.struct(out.alias("out"), F.greatest(done["at"], span["end"]).alias("at"))
 
-    start = F.struct(F.lit("").alias("body"), F.lit(0).alias("at"))
-    clean = F.aggregate("spans", start, replace, lambda done: F.concat(done["body"], body.substr(done["at"] + 1, F.length(body))))
-    body = F.when(F.size("spans") > 0, clean).otherwise(body)
-    return found.select(*((body if c == text else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
+        start = F.struct(F.lit("").alias("out"), first.alias("at"))
+        spans = F.col("cuts")[number]
+        clean = F.aggregate(spans, start, replace, lambda done: F.concat(done["out"], body.substr(done["at"] - first + 1, F.lit(block))))
+        return F.when(spans.isNull(), body).otherwise(clean)
+
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), digest_of(text).alias("digest"))
+    body = F.col(f"doc.`{text}`")
+    blocks = F.regexp_extract_all(body, F.lit(f"(?s).{{1,{block}}}"), F.lit(0))
+    clean = F.when(F.col("cuts").isNull(), body).otherwise(F.array_join(F.transform(blocks, redacted), ""))
+    return rows.join(cuts, "digest", "left").select(*((clean if c == text else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
