@@ -45,6 +45,21 @@ TOKEN_SCHEMA = "row long, tokens long, ids binary"
 PIECE_SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def count_terms(docs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of the document, term and count of each distinct term of each document, in that order."""
+    ids = np.concatenate(docs)
+    bits = 16 if ids.max(initial=0) < 1 << 16 else 32
+    # One sort for all documents; short keys sort faster.
+    key_type = np.uint32 if bits == 16 and len(docs) <= 1 << 16 else np.uint64
+    keys = np.repeat(np.arange(len(docs), dtype=key_type) << key_type(bits), [len(d) for d in docs])
+    keys |= ids.astype(key_type)
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    counts = np.diff(first, append=len(keys))
+    keys = keys[first]
+    return (keys >> key_type(bits)).astype(np.int32), (keys & key_type((1 << bits) - 1)).astype(np.int64), counts
+
+
 class TermWeights:
     """BM25 weights of terms; ``found`` has the number of documents with each term."""
 
@@ -56,30 +71,37 @@ class TermWeights:
 
     @classmethod
     def of(cls, docs: Sequence[np.ndarray]) -> TermWeights:
-        found = np.bincount(np.concatenate([np.unique(ids) for ids in docs]))
+        found = np.bincount(count_terms(docs)[1])
         return cls(found, len(docs), sum(map(len, docs)) / len(docs))
 
     def weigh(self, terms: np.ndarray, counts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         norm = K1 * (1 - B + B * length / self.mean_length)
         return (self.idf[terms] * counts * (K1 + 1) / (counts + norm)).astype(np.float32)
 
-    def place(self, ids: np.ndarray, most: int = PLACE_TERMS) -> list[int]:
-        """The heaviest terms that other documents have too, the heaviest first."""
-        terms, counts = np.unique(ids, return_counts=True)
-        weights = self.weigh(terms, counts, len(ids)) * self.shared[terms]
-        best = np.lexsort((terms, -weights))[:most]
-        return terms[best[weights[best] > 0]].tolist()
+    def places(self, docs: Sequence[np.ndarray], most: int = PLACE_TERMS) -> list[list[int]]:
+        """For each document its heaviest terms that others have too, the heaviest first."""
+        owners, terms, counts = count_terms(docs)
+        lengths = np.array([len(ids) for ids in docs])
+        weights = self.weigh(terms, counts, lengths[owners]) * self.shared[terms]
+        found: list[list[int]] = [[] for _ in docs]
+        for _ in range(most):
+            starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            if not len(starts):
+                break
+            heaviest = np.repeat(np.maximum.reduceat(weights, starts), np.diff(starts, append=len(owners)))
+            at = np.flatnonzero((weights == heaviest) & (weights > 0))
+            at = at[np.diff(owners[at], prepend=-1) > 0]  # the first of equal ones
+            for doc, term in zip(owners[at].tolist(), terms[at].tolist()):
+                found[doc].append(term)
+            weights[at] = 0
+        return found
 
 
 class Bm25Index:
     """Inverted index over documents given as arrays of token ids."""
 
     def __init__(self, docs: Sequence[np.ndarray], weights: TermWeights | None = None):
-        found = [np.unique(ids, return_counts=True) for ids in docs]
-        sizes = [len(terms) for terms, _ in found]
-        terms = np.concatenate([t for t, _ in found])
-        counts = np.concatenate([c for _, c in found]).astype(np.float32)
-        owners = np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
+        owners, terms, counts = count_terms(docs)
         lengths = np.array([len(ids) for ids in docs], np.float32)
         order = np.argsort(terms, kind="stable")
         self.terms, first = np.unique(terms[order], return_index=True)
@@ -87,7 +109,7 @@ class Bm25Index:
         place = np.searchsorted(self.terms, terms)
         self.docs = owners[order]
         self.weights = (weights or TermWeights.of(docs)).weigh(terms, counts, lengths[owners])[order]
-        self.of_doc = np.split(place, np.cumsum(sizes)[:-1])
+        self.of_doc = np.split(place, np.cumsum(np.bincount(owners, minlength=len(docs)))[:-1])
         self.unused = np.ones(len(docs), bool)
         # Terms of many documents have a weight for every document, which is faster to add up.
         common = np.flatnonzero(np.diff(self.bounds) * COMMON > len(docs))
@@ -102,12 +124,11 @@ class Bm25Index:
         """Unused documents that share terms with ``doc``, the most similar first."""
         terms = self.of_doc[doc]
         rows = self.row[terms]
-        has = np.zeros(len(self.common), np.float32)
-        has[rows[rows >= 0]] = 1
-        scores = has @ self.common
-        for start, end in zip(self.bounds[terms[rows < 0]].tolist(), self.bounds[terms[rows < 0] + 1].tolist()):
-            scores[self.docs[start:end]] += self.weights[start:end]
-        scores *= self.unused
+        scores = self.common[rows[rows >= 0]].sum(0)
+        rare = terms[rows < 0]
+        first, sizes = self.bounds[rare], self.bounds[rare + 1] - self.bounds[rare]
+        at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+        scores = (scores + np.bincount(self.docs[at], self.weights[at], minlength=len(scores))) * self.unused
         best = np.argpartition(scores, -most)[-most:] if len(scores) > most else np.arange(len(scores))
         best = best[np.lexsort((best, -scores[best]))]
         return [int(d) for d in best if scores[d] > 0]
@@ -208,7 +229,7 @@ def term_weights(encoded: DataFrame) -> TermWeights:
         found = np.zeros(0, np.int64)
         for batch in batches:
             if batch.num_rows:
-                more = np.bincount(np.concatenate([np.unique(ids) for ids in _token_ids(batch)]), minlength=len(found))
+                more = np.bincount(count_terms(_token_ids(batch))[1], minlength=len(found))
                 more[: len(found)] += found
                 found = more
         terms = np.flatnonzero(found)
@@ -228,7 +249,7 @@ def related_together(encoded: DataFrame, weights: TermWeights) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = pa.array([weights.place(ids) for ids in _token_ids(batch)], pa.list_(pa.int32()))
+            places = pa.array(weights.places(_token_ids(batch)) if batch.num_rows else [], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, places], names=schema.names)
 
     return encoded.mapInArrow(place, schema).repartitionByRange("place", "row").sortWithinPartitions("place", "row")

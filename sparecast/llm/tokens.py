@@ -9,6 +9,7 @@ would not hold are given to the tokenizer whole.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from collections.abc import Collection, Iterator, Sequence
 from functools import lru_cache
@@ -16,8 +17,9 @@ from functools import lru_cache
 import numpy as np
 import regex
 
-#: Words that a worker remembers; beyond that it starts afresh.
-MOST_WORDS = 1_000_000
+#: Words whose tokens, or only their number, a worker remembers; beyond that it starts afresh.
+MOST_WORDS = 1_500_000
+MOST_COUNTS = 1_000_000
 _TEXTS_AT_ONCE = 250
 
 
@@ -45,25 +47,34 @@ class WordTokenizer:
         self.of_words.normalizer = normalizers.Sequence([])
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.of_words.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), byte_level])
-        self.pieces: dict[str, bytes] = {}
-        self.known: dict[str, bytes] = {}
+        #: Two signs in a row may be one word; single ones never are part of another.
+        self.signs = re.compile(r"[^\w\n ][^\w\n ]|_")
+        self.known: dict[str, bytes] = {"": b""}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
+    def _split(self, text: str) -> list[str]:
+        """Lower-cased pieces of a plain text, most of which are words, and the others some words in a row."""
+        text = unicodedata.normalize("NFC", text).lower()
+        if not self.signs.search(text):
+            text = text.replace(",", " , ").replace(".", " . ")
+        return text.replace("\n", " ").split(" ")
+
     def _learn(self, pieces: Collection[str]) -> None:
         """Remember the ids of ``pieces``, which hold no space, and of the words in them."""
-        split = [self.words.findall(unicodedata.normalize("NFC", piece).lower()) for piece in pieces]
-        words = list(set().union(*split).difference(self.known))
+        words = {piece for piece in pieces if piece.isalpha()}
+        others = [piece for piece in pieces if piece not in words]
+        split = [self.words.findall(piece) for piece in others]
+        words = list(words.union(*split).difference(self.known))
         encoded = self.of_words.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
         ids = np.array(encoded.ids, self.dtype)
-        ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
         if len(ends) != len(words):
             raise ValueError("the tokenizer splits words in another way than expected")
-        raw, size = ids.tobytes(), ids.itemsize
-        self.known.update((word, raw[size * start : size * end]) for word, start, end in zip(words, [0, *ends], ends))
+        self.known.update(zip(words, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
         get = self.known.__getitem__
-        self.pieces.update((piece, b"".join(map(get, words))) for piece, words in zip(pieces, split))
+        self.known.update([(piece, b"".join(map(get, words))) for piece, words in zip(others, split)])
 
     def _is_plain(self, text: str) -> bool:
         return self.plain.fullmatch(text) is not None and not any(s in text for s in self.special)
@@ -71,12 +82,12 @@ class WordTokenizer:
     def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text, without special tokens; none for a null text."""
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
-            if len(self.pieces) > MOST_WORDS:
-                self.pieces, self.known = {}, {}
+            if len(self.known) > MOST_WORDS:
+                self.known = {"": b""}
             some = [text or "" for text in texts[at : at + _TEXTS_AT_ONCE]]
-            split = [text.replace("\n", " ").split(" ") if self._is_plain(text) else None for text in some]
-            self._learn(set().union(*(pieces for pieces in split if pieces)).difference(self.pieces))
-            get = self.pieces.__getitem__
+            split = [self._split(text) if self._is_plain(text) else None for text in some]
+            self._learn(set().union(*(pieces for pieces in split if pieces)).difference(self.known))
+            get = self.known.__getitem__
             for text, pieces in zip(some, split):
                 yield self._ids(text) if pieces is None else np.frombuffer(b"".join(map(get, pieces)), self.dtype)
 
@@ -99,7 +110,7 @@ class PieceCounter:
     def count(self, texts: Sequence[str | None]) -> Iterator[int]:
         """Tokens of each text, without begin and end; none for a null text."""
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
-            if len(self.known) > MOST_WORDS:
+            if len(self.known) > MOST_COUNTS:
                 self.known = {}
             some = [text or "" for text in texts[at : at + _TEXTS_AT_ONCE]]
             split = [text.split(" ") if text and self._is_plain(text) else None for text in some]

@@ -1,7 +1,7 @@
 import numpy as np
 
 from llm.rows import documents, empty
-from sparecast.llm.packing import Bm25Index, pack_documents
+from sparecast.llm.packing import Bm25Index, TermWeights, count_terms, pack_documents
 from sparecast.llm.tokens import tokenizer_path, word_tokenizer
 
 PATH = "word_bpe_49k.json"
@@ -55,3 +55,18 @@ def test_related_documents_meet_from_all_partitions(spark):
     for row in rows:
         together.setdefault(row.sequence_id, set()).add(row.doc_id % len(topics))
     assert sum(map(len, together.values())) / len(together) < 2.5
+
+
+def test_terms_are_counted_and_places_chosen_like_one_document_at_a_time():
+    random = np.random.default_rng(5)
+    docs = [random.zipf(1.5, size).clip(max=200).astype(np.uint16) for size in random.integers(0, 60, 300)]
+    for wide in (0, 70_000):  # ids that need more than 16 bits
+        some = [ids.astype(np.uint32) + wide for ids in docs]
+        owners, terms, counts = count_terms(some)
+        want = [(n, term, ids.tolist().count(term)) for n, ids in enumerate(some) for term in sorted(set(ids.tolist()))]
+        assert list(zip(owners.tolist(), terms.tolist(), counts.tolist())) == want
+        weights = TermWeights.of(some)
+        for ids, place in zip(some, weights.places(some)):
+            terms, counts = np.unique(ids, return_counts=True)
+            heavy = weights.weigh(terms, counts, len(ids)) * weights.shared[terms]
+            assert place == [term for weight, term in sorted(zip((-heavy).tolist(), terms.tolist())) if weight < 0][:3]
