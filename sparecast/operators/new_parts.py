@@ -47,7 +47,8 @@ def _nearest(profiles: np.ndarray, others: np.ndarray, most: int) -> tuple[np.nd
     places, distances = [], []
     for some in np.array_split(profiles, -(-len(profiles) * len(others) // _AT_ONCE)):
         square = sum((some[:, [k]] - others[:, k]) ** 2 for k in range(profiles.shape[1]))
-        best = np.argpartition(square, min(most, len(others)) - 1, axis=1)[:, :most]
+        # A copy, as a view would keep the places of all others in memory.
+        best = np.argpartition(square, min(most, len(others)) - 1, axis=1)[:, :most].copy()
         places.append(best)
         distances.append(np.take_along_axis(square, best, 1))
     return np.concatenate(places), np.concatenate(distances)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from sparecast import jobs
-from sparecast.operators.new_parts import nearest_profiles
+from sparecast.operators.new_parts import _nearest, nearest_profiles
 
 CUTOFF = dt.date(2023, 3, 16)
 
@@ -31,6 +32,17 @@ def test_nearest_are_those_of_all_pairs(spark):
     assert nearest_profiles(new, older.where("false")).count() == 0
 
 
+def test_search_keeps_only_the_nearest_in_memory():
+    rng = np.random.default_rng(3)
+    new, older = rng.random((4_000, 8)), rng.random((10_000, 8))
+    tracemalloc.start()
+    places, _ = _nearest(new, older, 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert places.shape == (4_000, 10)
+    assert peak < 150e6  # the places of all older parts would take 320 MB
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_forecasts_are_what_neighbours_used_at_that_age(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
