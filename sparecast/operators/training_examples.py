@@ -19,15 +19,24 @@ from sparecast.functions.expressions import date_lit, utc_date
 
 PAST_DAYS = (30, 90, 365)
 LEAST_DEMAND = 1e-6
+ROWS_PER_TASK = 250_000
+
+
+def known_since() -> Column:
+    """The first month's end that knows a ledger line."""
+    return F.last_day(F.greatest("process_date", utc_date("posted_at")))
 
 
 def dated_consumption(ledger: DataFrame) -> DataFrame:
     """Daily consumption as it was known over time: ``part_id, process_date, since, until, consumption``.
 
     A value holds from the month's end ``since`` up to but without ``until``; the last one has no end.
+    The number of tasks follows that of the lines, so a larger ledger needs no more memory in each.
+    Rows of the result lie together by part.
     """
-    since = F.last_day(F.greatest("process_date", utc_date("posted_at")))
-    lines = ledger.groupBy("part_id", "process_date", "movement_id", since.alias("since")).agg(
+    tasks = max(1, -(-ledger.count() // ROWS_PER_TASK))
+    together = ledger.repartition(tasks, "part_id", "process_date", "movement_id")
+    lines = together.groupBy("part_id", "process_date", "movement_id", known_since().alias("since")).agg(
         F.coalesce(F.sum("usage"), F.lit(0.0)).alias("usage"), F.count("usage").alias("lines")
     )
     # A later line of a movement changes its average; only the change is passed on.
@@ -36,6 +45,7 @@ def dated_consumption(ledger: DataFrame) -> DataFrame:
     known = lines.withColumn("average", average)
     change = F.col("average") - F.coalesce(F.lag("average").over(movement), F.lit(0.0))
     changes = known.select("part_id", "process_date", "since", change.alias("change")).groupBy("part_id", "process_date", "since").agg(F.sum("change").alias("change"))
+    changes = changes.repartition(tasks, "part_id")
     day = Window.partitionBy("part_id", "process_date").orderBy("since")
     return changes.select("part_id", "process_date", "since", F.lead("since").over(day).alias("until"), F.sum("change").over(day).alias("consumption"))
 
@@ -72,7 +82,7 @@ def training_examples(ledger: DataFrame, cutoffs: Sequence[dt.date], horizons: S
         F.max(F.when(demand & F.col("lasting") & (F.col("cutoff") == F.col("first_seen")), date)).alias("from_now_on"),
         *[total(age.between(-h, -1)).alias(f"actual_{h}d") for h in horizons],
     )
-    started = days.groupBy("part_id").agg(F.min("since").alias("start"))
+    started = ledger.groupBy("part_id").agg(F.min(known_since()).alias("start"))
     grid = started.select("part_id", F.explode(F.filter(every, lambda c: c >= F.col("start"))).alias("cutoff"))
     before = Window.partitionBy("part_id").orderBy("cutoff")
     latest = F.greatest("latest", F.max("from_now_on").over(before))

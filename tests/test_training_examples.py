@@ -11,7 +11,8 @@ import pytest
 from frames import assert_same_rows
 from sparecast import jobs
 from sparecast.operators.late_booking import month_ends
-from sparecast.operators.training_examples import training_examples
+from sparecast.operators.training_examples import dated_consumption, training_examples
+from sparecast.sources.tables import LEDGER_SCHEMA
 
 COLUMNS = ["part_id", "process_date", "movement_id", "usage", "posted_at"]
 
@@ -80,3 +81,13 @@ def test_late_lines_change_only_later_cutoffs(spark):
     cutoffs = month_ends(dt.date(2020, 12, 31), dt.date(2023, 9, 30))
     ledger = spark.createDataFrame(lines, "part_id string, process_date date, movement_id string, usage double, posted_at timestamp")
     compare(training_examples(ledger, cutoffs).toPandas(), expected(pd.DataFrame(lines, columns=COLUMNS), cutoffs))
+
+
+def test_tasks_follow_the_lines(spark, monkeypatch):
+    """A larger ledger is split into more tasks, not larger ones."""
+    monkeypatch.setattr("sparecast.operators.training_examples.ROWS_PER_TASK", 50)
+    day = dt.date(2022, 5, 4)
+    rows = [(f"p{n % 40}", 10, day, f"m{n}", 1.0, dt.datetime(2022, 5, 5)) for n in range(1_000)]
+    days = dated_consumption(spark.createDataFrame(rows, LEDGER_SCHEMA))
+    assert days.rdd.getNumPartitions() == 20
+    assert {(r.part_id, r.consumption) for r in days.collect()} == {(f"p{n}", 25.0) for n in range(40)}
