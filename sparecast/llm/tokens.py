@@ -13,14 +13,26 @@ import re
 import unicodedata
 from collections.abc import Collection, Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: Words whose tokens, or only their number, a worker remembers; beyond that it starts afresh.
 MOST_WORDS = 1_500_000
 MOST_COUNTS = 1_000_000
 _TEXTS_AT_ONCE = 250
+#: Two signs in a row may be one word; single ones never are part of another.
+_SIGNS_IN_A_ROW = r"[^\pL\pN\n ][^\pL\pN\n ]"
+#: Characters of texts that are split into words together.
+_CHARACTERS_AT_ONCE = 10_000_000
+#: Byte-level models write bytes that are no visible Latin-1 sign as those from U+0100 on; a line end parts words here.
+_UNSEEN = [*range(33), *range(127, 161), 173]
+_BYTE_SIGNS = np.arange(256, dtype="<u2")
+_BYTE_SIGNS[_UNSEEN] = np.arange(len(_UNSEEN)) + 256
+_BYTE_SIGNS[ord("\n")] = ord("\n")
 
 
 class WordTokenizer:
@@ -37,29 +49,21 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-        self.plain = regex.compile("[\x00-\u024f\u0400-\u052f\u2010-\u2027\u2030-\u205e\u20ac]*")
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # Words that are already lower-cased and split need no more of that.
-        self.of_words = Tokenizer.from_file(path)
-        self.of_words.normalizer = normalizers.Sequence([])
-        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.of_words.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), byte_level])
-        #: Two signs in a row may be one word; single ones never are part of another.
-        self.signs = re.compile(r"[^\w\n ][^\w\n ]|_")
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.not_plain = "|".join([r"[^\x00-\x{24f}\x{400}-\x{52f}\x{2010}-\x{2027}\x{2030}-\x{205e}\x{20ac}]", *special])
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {"": b""}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
-    def _split(self, text: str) -> list[str]:
-        """Lower-cased pieces of a plain text, most of which are words, and the others some words in a row."""
-        text = unicodedata.normalize("NFC", text).lower()
-        if not self.signs.search(text):
-            text = text.replace(",", " , ").replace(".", " . ")
-        return text.replace("\n", " ").split(" ")
+    def _split(self, texts: Sequence[str]) -> pa.ListArray:
+        """Lower-cased pieces of plain texts, most of which are words, and the others some words in a row."""
+        lowered = pa.array([unicodedata.normalize("NFC", text).lower() for text in texts], pa.large_string())
+        apart = pc.replace_substring(pc.replace_substring(lowered, ",", " , "), ".", " . ")
+        spaced = pc.if_else(pc.match_substring_regex(lowered, _SIGNS_IN_A_ROW), lowered, apart)
+        return pc.split_pattern(pc.replace_substring(spaced, "\n", " "), " ")
 
     def _learn(self, pieces: Collection[str]) -> None:
         """Remember the ids of ``pieces``, which hold no space, and of the words in them."""
@@ -67,29 +71,46 @@ class WordTokenizer:
         others = [piece for piece in pieces if piece not in words]
         split = [self.words.findall(piece) for piece in others]
         words = list(words.union(*split).difference(self.known))
-        encoded = self.of_words.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
-        ids = np.array(encoded.ids, self.dtype)
-        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
-        if len(ends) != len(words):
-            raise ValueError("the tokenizer splits words in another way than expected")
-        self.known.update(zip(words, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
+        if words:
+            # Words that are already lower-cased and split need only the model, which has a sign for each byte.
+            of_bytes = _BYTE_SIGNS[np.frombuffer("\n".join(words).encode(), np.uint8)].tobytes().decode("utf-16-le").split("\n")
+            found = [[token.id for token in tokens] for tokens in map(self.model.tokenize, of_bytes)]
+            ids = np.fromiter(chain.from_iterable(found), self.dtype).tobytes()
+            ends = list(accumulate(len(tokens) * self.dtype.itemsize for tokens in found))
+            self.known.update(zip(words, map(ids.__getitem__, map(slice, [0, *ends], ends))))
         get = self.known.__getitem__
         self.known.update([(piece, b"".join(map(get, words))) for piece, words in zip(others, split)])
 
-    def _is_plain(self, text: str) -> bool:
-        return self.plain.fullmatch(text) is not None and not any(s in text for s in self.special)
+    def _plain_ids(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        """Ids of plain texts, which are those of their pieces; each different piece is looked up once."""
+        split = self._split(texts)
+        pieces = split.values.dictionary_encode()
+        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(set(different).difference(self.known))
+        found = pa.array(map(self.known.__getitem__, different), pa.large_binary()).take(pieces.indices)
+        _, starts, ids = found.buffers()
+        ends = np.frombuffer(starts, np.int64)[split.offsets.to_numpy()] // self.dtype.itemsize
+        return map(np.frombuffer(ids or b"", self.dtype, ends[-1]).__getitem__, map(slice, ends[:-1], ends[1:]))
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text, without special tokens; none for a null text."""
-        for at in range(0, len(texts), _TEXTS_AT_ONCE):
-            if len(self.known) > MOST_WORDS:
-                self.known = {"": b""}
-            some = [text or "" for text in texts[at : at + _TEXTS_AT_ONCE]]
-            split = [self._split(text) if self._is_plain(text) else None for text in some]
-            self._learn(set().union(*(pieces for pieces in split if pieces)).difference(self.known))
-            get = self.known.__getitem__
-            for text, pieces in zip(some, split):
-                yield self._ids(text) if pieces is None else np.frombuffer(b"".join(map(get, pieces)), self.dtype)
+        some: list[str] = []
+        size = 0
+        for text in texts:
+            some.append(text or "")
+            size += len(some[-1])
+            if size >= _CHARACTERS_AT_ONCE:
+                yield from self._encode(some)
+                some, size = [], 0
+        yield from self._encode(some)
+
+    def _encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        if len(self.known) > MOST_WORDS:
+            self.known = {"": b""}
+        whole = pc.match_substring_regex(pa.array(texts, pa.large_string()), self.not_plain).to_pylist()
+        ids = self._plain_ids([text for text, is_whole in zip(texts, whole) if not is_whole])
+        for text, is_whole in zip(texts, whole):
+            yield self._ids(text) if is_whole else next(ids)
 
 
 class PieceCounter:
